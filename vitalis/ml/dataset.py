@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 from vitalis.operators.cohorts import holdout_flag
 from vitalis.operators.features import FeatureSpec, feature_array
-from vitalis.functions.columns import hash_bucket
 
 # Upper bound on distinct genders the one-hot encoding accepts.
 MAX_GENDERS = 1000
-# Salt of the cross-validation folds, distinct from the holdout split's.
-FOLD_SALT = "folds"
 
 
 def with_genders(spec: FeatureSpec, features: DataFrame) -> FeatureSpec:
@@ -42,9 +39,9 @@ def labelled_dataset(features: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def model_frame(features: DataFrame, spec: FeatureSpec, n_folds: int = 3, with_label: bool = True) -> DataFrame:
-    """Rows ready for Spark ML: key, [label,] a `features` vector, the
-    holdout flag and a cross-validation fold, both hashed from the key."""
+def model_frame(features: DataFrame, spec: FeatureSpec, with_label: bool = True) -> DataFrame:
+    """Rows ready for Spark ML: key, [label,] a `features` vector and the
+    holdout flag hashed from the key."""
     roles = spec.roles
     cols = [F.col(roles.key)]
     if with_label:
@@ -52,6 +49,5 @@ def model_frame(features: DataFrame, spec: FeatureSpec, n_folds: int = 3, with_l
     cols += [
         array_to_vector(feature_array(features, spec)).alias("features"),
         holdout_flag(roles.key).alias("holdout"),
-        hash_bucket(roles.key, FOLD_SALT, n_folds).alias("fold"),
     ]
     return features.select(*cols)

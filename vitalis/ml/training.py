@@ -67,7 +67,7 @@ class TrainedModel:
 
 
 def training_frame(readings: DataFrame, fill_unknown_labels: bool = False) -> tuple[DataFrame, FeatureSpec]:
-    """Model-ready rows (key, label, features, holdout, fold) and the spec.
+    """Model-ready rows (key, label, features, holdout) and the spec.
 
     Readings with an unknown outcome are dropped first; `fill_unknown_labels`
     keeps them with the outcome read as 0 instead.
