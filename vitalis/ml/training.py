@@ -27,7 +27,7 @@ from vitalis.ml.selection import DEFAULT_CANDIDATES, select_model
 from vitalis.ml.store import save_model
 from vitalis.operators import registry as reg
 from vitalis.operators.cohorts import labelled_readings
-from vitalis.operators.features import FeatureSpec, features_internal, fit_feature_spec, observation_stats
+from vitalis.operators.features import FeatureSpec, labelled_feature_rows
 from vitalis.schema import POINTER_SCHEMA
 from vitalis.sources.csv_files import write_csv_snapshot
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
@@ -70,14 +70,19 @@ def training_frame(readings: DataFrame, fill_unknown_labels: bool = False) -> tu
     """Model-ready rows (key, label, features, holdout) and the spec.
 
     Readings with an unknown outcome are dropped first; `fill_unknown_labels`
-    keeps them with the outcome read as 0 instead.
+    keeps them with the outcome read as 0 instead. The returned rows (one per
+    patient and demographic combination) are persisted, so the split and
+    every fit read them without re-aggregating the readings; the caller
+    unpersists the frame when done.
     """
     source = readings if fill_unknown_labels else labelled_readings(readings)
-    stats = observation_stats(source)
-    spec = fit_feature_spec(source, stats=stats)
-    feats = features_internal(source, spec, True, stats)
+    feats, spec = labelled_feature_rows(source)
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     spec = with_genders(spec, feats)
-    return model_frame(feats, spec), spec
+    frame = model_frame(feats, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    frame.count()
+    feats.unpersist()
+    return frame, spec
 
 
 def move_pointer(spark: SparkSession, pointer: ReplaceableTable, model_name: str, model_id: str) -> None:
@@ -104,7 +109,6 @@ def train_readmission_model(
     if snapshot_path:
         write_csv_snapshot(readings, snapshot_path)
     frame, spec = training_frame(readings, fill_unknown_labels)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = frame.where(~F.col("holdout"))
         holdout = frame.where(F.col("holdout"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.columns import clean_value
 from vitalis.schema import DEFAULT_ROLES, Roles
+from vitalis.workspace import materialize
 
 # Statistic names in output order: pandas sorts these labels, so upper-case
 # MAX, MEAN and MIN come before lower-case std.
@@ -258,6 +259,22 @@ def features_internal(
     return _fill(out, numeric, [roles.gender])
 
 
+def labelled_feature_rows(
+    readings: DataFrame,
+    roles: Roles = DEFAULT_ROLES,
+    exclude: str = DEFAULT_EXCLUDE,
+    spec: FeatureSpec | None = None,
+) -> tuple[DataFrame, FeatureSpec]:
+    """Labelled feature rows (positional names) and the spec they follow.
+
+    The long statistics are materialized once and feed both the spec and
+    the pivot, so the readings are aggregated a single time.
+    """
+    stats = materialize(observation_stats(readings, roles))
+    spec = spec or fit_feature_spec(readings, roles, exclude, stats=stats)
+    return features_internal(readings, spec, True, stats), spec
+
+
 def public_names(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Rename positional feature columns to their readable names."""
     mapping = dict(zip(spec.internal_names, spec.names))
@@ -276,9 +293,8 @@ def patient_features(
     spec's order, zero-filled. When no spec is given one is fitted on the
     same readings.
     """
-    stats = observation_stats(readings, roles)
-    spec = spec or fit_feature_spec(readings, roles, exclude, stats=stats)
-    return public_names(features_internal(readings, spec, True, stats), spec)
+    feats, spec = labelled_feature_rows(readings, roles, exclude, spec)
+    return public_names(feats, spec)
 
 
 def inference_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:

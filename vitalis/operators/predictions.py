@@ -1,9 +1,10 @@
 """Reports over published predictions.
 
 Scoring runs publish one row per (patient, model, run); runs are retried,
-so whole rows repeat. Each report first collapses exact copies and then
-picks or counts with grouped aggregates: `max_by` over an ordering struct
-instead of a window, so a hot patient costs one buffer per partition.
+so whole rows repeat. Reports pick with grouped aggregates (`max_by` over an
+ordering struct instead of a window, so a hot patient costs one buffer per
+partition), which exact copies cannot change; only counts of rows
+deduplicate first.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ def _prob_order():
 
 def latest_prediction_per_patient(scores: DataFrame) -> DataFrame:
     """Per (patient, model): the latest run's prediction, the greater
-    prediction then the greater probability on ties, and the run count."""
-    rows = scores.select(*SCORE_COLUMNS).distinct()
+    prediction then the greater probability on ties, and the run count.
+
+    Exact copies cannot change a maximum or a distinct count, so they need
+    no separate deduplication pass."""
+    rows = scores.select(*SCORE_COLUMNS)
     order = F.struct(F.col("SCORED_AT"), F.col("prediction"), _prob_order())
     pick = F.struct("SCORED_AT", "prediction", "probability")
     agg = rows.groupBy("PATIENT_NUM", "MODEL_ID").agg(
@@ -42,7 +46,7 @@ def latest_prediction_per_patient(scores: DataFrame) -> DataFrame:
 def current_predictions(scores: DataFrame) -> DataFrame:
     """One row per patient: the latest run, then the greatest model id,
     the greater probability (nulls last) and the greater prediction."""
-    rows = scores.select(*SCORE_COLUMNS).distinct()
+    rows = scores.select(*SCORE_COLUMNS)
     order = F.struct(F.col("SCORED_AT"), F.col("MODEL_ID"), _prob_order(), F.col("prediction"))
     pick = F.struct(*SCORE_COLUMNS[1:])
     agg = rows.groupBy("PATIENT_NUM").agg(F.max_by(pick, order).alias("_best"))
@@ -108,7 +112,7 @@ def prediction_outcome_eval(scores: DataFrame, readings: DataFrame) -> DataFrame
     run (the greater prediction on a tie); patients without an agreed
     outcome are left out.
     """
-    rows = scores.select("PATIENT_NUM", "MODEL_ID", "SCORED_AT", "prediction").distinct()
+    rows = scores.select("PATIENT_NUM", "MODEL_ID", "SCORED_AT", "prediction")
     latest = rows.groupBy("PATIENT_NUM", "MODEL_ID").agg(
         F.max_by("prediction", F.struct("SCORED_AT", "prediction")).alias("prediction")
     )

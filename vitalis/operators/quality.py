@@ -2,9 +2,10 @@
 
 These explain why the feature matrix looks the way it does: which rows feed
 no statistic, which are stored twice, which arrive late, which codes differ
-between training and scoring. Each is one declarative aggregate, so Catalyst
+between training and scoring. Each is a declarative aggregate, so Catalyst
 prunes the scan to the columns used and aggregates partially before the
-shuffle.
+shuffle. Reports that must compare whole rows shuffle row hashes first and
+group only the candidate rows exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.columns import clean_value, count_where, is_usable_value, utc_month
 from vitalis.schema import DEFAULT_ROLES, LOADED_AT, MEASURED_AT, READINGS_COLUMNS, Roles
+from vitalis.sources.warehouse import broadcast_if_small
 
 # Quarantine reasons, in the order they are tested.
 QUARANTINE_REASONS = ("null_patient", "null_code", "null_value", "nan_value")
@@ -45,11 +47,40 @@ def reading_quality_profile(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -
     )
 
 
+def _row_hash(df: DataFrame, cols: list[str]):
+    """64-bit hash of the given columns; equal rows (null equal to null, NaN
+    to NaN, -0.0 to 0.0) always hash alike."""
+    parts = []
+    for name in cols:
+        c = F.col(name)
+        if df.schema[name].dataType.typeName() in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
+# Most repeated-row hashes broadcast to filter the table locally.
+MAX_BROADCAST_HASHES = 5_000_000
+
+
+def _repeated_candidates(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose hash over `cols` occurs more than once.
+
+    Only 8-byte hashes cross the first shuffle; the full rows of the few
+    candidates are grouped exactly afterwards, so hash collisions cost time,
+    never correctness.
+    """
+    hashed = df.withColumn("_h", _row_hash(df, cols))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    return hashed.join(broadcast_if_small(repeated, MAX_BROADCAST_HASHES), "_h", "left_semi").drop("_h")
+
+
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (null equals null, NaN equals
     NaN, as in Spark's grouping) with more than one copy."""
     cols = [c for c in READINGS_COLUMNS if c in readings.columns]
-    grouped = readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = _repeated_candidates(readings.select(*cols), cols)
+    grouped = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") > 1)
 
 
@@ -57,7 +88,8 @@ def resent_readings(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFr
     """Groups equal in every column except the load time that were loaded
     more than once."""
     cols = [c for c in READINGS_COLUMNS if c in readings.columns and c != LOADED_AT]
-    grouped = readings.groupBy(*cols).agg(
+    candidates = _repeated_candidates(readings.select(*cols, LOADED_AT), cols)
+    grouped = candidates.groupBy(*cols).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(LOADED_AT).alias("n_loads"),
         F.min(LOADED_AT).alias("first_loaded"),

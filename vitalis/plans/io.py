@@ -50,10 +50,7 @@ def table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the training feature matrix as one JSON record per line and
     return the records read back with their key."""
-    readings = read_table(spark, tables_dir, "vitals_history")
-    stats = features.observation_stats(readings)
-    spec = features.fit_feature_spec(readings, stats=stats)
-    feats = features.features_internal(readings, spec, True, stats)
+    feats, spec = features.labelled_feature_rows(read_table(spark, tables_dir, "vitals_history"))
     names = dict(zip(spec.internal_names, spec.names))
     path = job_dir(spark, "exports", tables_tag(tables_dir), "patient_features.jsonl")
     records = json_lines.to_records(feats, "PATIENT_NUM", [names.get(c, c) for c in feats.columns])

@@ -10,6 +10,7 @@ temporary folder. The root is, in order of preference:
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from datetime import datetime, timezone
@@ -55,8 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
+def materialize(df):
+    """`df` computed once and written to the checkpoint directory, with its
+    lineage cut: later plans read the saved result, and a lost executor
+    costs a re-read rather than a recomputation from the raw input."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def tables_tag(tables_dir: str) -> str:
     """A short stable tag naming a tables directory in workspace paths."""
-    import hashlib
-
     return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
