@@ -112,3 +112,31 @@ def test_audit_law(spark, sf001):
     for r in audit:
         assert r["n_lines"] == 1 + r["n_blank"] + r["n_bad_width"] + r["n_rows"]
         assert r["header_columns"][0] == "PATIENT_NUM" or "PATIENT_NUM" in r["header_columns"]
+
+
+def brute_force_audit(lines):
+    files = {}
+    for f, n, line in lines:
+        files.setdefault(f, {})[n] = line
+    rows, bad = brute_force(lines)
+    out = {}
+    for f, body in files.items():
+        header = next(csv.reader([body[1].lstrip("﻿").removesuffix("\r")]))
+        blank = sum(1 for n, t in body.items() if n > 1 and t.removesuffix("\r") == "")
+        texts = [t for t in body.values() if t.removesuffix("\r") != ""]
+        mine = [r for r in rows if r[0] == f]
+        value_at = 2 + [c for c, _ in csv_export.EXPORT_COLUMNS].index("OBSV_VALUE_NUMERIC")
+        out[f] = (
+            len(body), header, blank, sum(1 for b in bad if b[0] == f), len(mine),
+            len(texts) - len(set(texts)), sum(1 for r in mine if r[value_at] is None),
+        )
+    return out
+
+
+def test_audit_matches_brute_force(spark, sf001, odd):
+    for tables in (sf001, odd):
+        lines = read_table(spark, tables, "vitals_export")
+        got = {r[0]: tuple(r[1:]) for r in csv_export.export_file_audit(lines).collect()}
+        got = {k: (v[0], list(v[1]), *v[2:]) for k, v in got.items()}
+        want = {k: (v[0], v[1], *v[2:]) for k, v in brute_force_audit([tuple(r) for r in lines.collect()]).items()}
+        assert got == want

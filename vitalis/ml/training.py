@@ -12,6 +12,7 @@ read once per aggregate with pruned columns.
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -32,6 +33,8 @@ from vitalis.schema import POINTER_SCHEMA
 from vitalis.sources.csv_files import write_csv_snapshot
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
 
+# Feature rows per cached training partition (each row is one small vector).
+ROWS_PER_TRAINING_PARTITION = 200_000
 DISPLAY_PREFIX = "Readmission classifier"
 DESCRIPTION = "Scores the chance of readmission within 30 days of discharge"
 
@@ -79,7 +82,14 @@ def training_frame(readings: DataFrame, fill_unknown_labels: bool = False) -> tu
     feats, spec = labelled_feature_rows(source)
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     spec = with_genders(spec, feats)
-    frame = model_frame(feats, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    # Iterative learners run one job per iteration over every partition, so
+    # the cached rows get a partition count sized to their number (narrow
+    # coalesce, no shuffle) instead of the shuffle's default.
+    parts = max(1, math.ceil(feats.count() / ROWS_PER_TRAINING_PARTITION))
+    frame = model_frame(feats, spec)
+    if parts < frame.rdd.getNumPartitions():
+        frame = frame.coalesce(parts)
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     frame.count()
     feats.unpersist()
     return frame, spec

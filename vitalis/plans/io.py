@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,11 +74,15 @@ def _export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the raw export files into typed readings, writing malformed
     lines to the quarantine table and the typed rows to the ingest table."""
-    rows, bad = csv_export.parse_export(_export_lines(spark, tables_dir))
+    lines = _export_lines(spark, tables_dir)
+    # Both outputs come from the same parsed lines; parse them once.
+    classified = csv_export.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, bad = csv_export.parse_export(lines, classified)
     base = job_dir(spark, "ingest", tables_tag(tables_dir))
     ReplaceableTable(spark, f"{base}/quarantined_lines").replace(bad)
     typed = ReplaceableTable(spark, f"{base}/typed_readings")
     typed.replace(rows)
+    classified.unpersist()
     return typed.read()
 
 

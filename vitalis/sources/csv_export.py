@@ -82,12 +82,15 @@ def typed(text: Column, kind: str) -> Column:
     raise ValueError(f"unsupported type {kind}")
 
 
+def header_names(line: Column) -> Column:
+    """Column names of a header line, byte-order mark removed."""
+    return F.transform(split_fields(clean_line(line)), unquote)
+
+
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header names (byte-order mark removed) and,
-    per export column, its 1-based position in the header (0 when absent)."""
-    head = lines.where(F.col("line_no") == 1).select("file_name", clean_line(F.col("line")).alias("_h"))
-    names = F.transform(split_fields(F.col("_h")), unquote)
-    named = head.select("file_name", names.alias("header_columns"))
+    """One row per file: its header names and, per export column, its
+    1-based position in the header (0 when absent)."""
+    named = lines.where(F.col("line_no") == 1).select("file_name", header_names(F.col("line")).alias("header_columns"))
     positions = [
         F.array_position("header_columns", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in EXPORT_COLUMNS
     ]
@@ -135,12 +138,14 @@ def bind_fields(classified: DataFrame) -> DataFrame:
     return values.select(*out)
 
 
-def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_export(lines: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed readings, quarantined lines) of raw export lines.
 
-    Quarantined lines keep file, line number, text and reason.
+    Quarantined lines keep file, line number, text and reason. Pass
+    `classified` (from `classify_lines`, e.g. persisted) to parse once for
+    both outputs.
     """
-    classified = classify_lines(lines)
+    classified = classified if classified is not None else classify_lines(lines)
     rows = bind_fields(classified)
     bad = classified.where(F.col("status").isin("bad_width", "no_header")).select(
         "file_name", "line_no", "line", F.col("status").alias("reason")
@@ -150,35 +155,42 @@ def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def export_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: lines, header layout, blank, malformed and repeated lines,
-    returned rows and rows with a missing value."""
+    returned rows and rows with a missing value.
+
+    One grouped aggregation over every line (the header line included)
+    computes all counts; repeated lines are non-blank lines minus distinct
+    non-blank texts.
+    """
     classified = classify_lines(lines)
-    rows = bind_fields(classified).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("OBSV_VALUE_NUMERIC").isNull(), 1)).alias("n_null_value"),
-    )
-    per_line = classified.groupBy("file_name").agg(
-        F.count(F.when(F.col("status") == "blank", 1)).alias("n_blank"),
-        F.count(F.when(F.col("status").isin("bad_width", "no_header"), 1)).alias("n_bad_width"),
+    pos = F.col("_pos_OBSV_VALUE_NUMERIC")
+    raw = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
+    null_value = typed(missing_to_null(unquote(raw)), "double").isNull()
+    body = classified.select(
+        "file_name",
+        "line",
+        "status",
+        F.lit(None).cast("array<string>").alias("header_columns"),
+        ((F.col("status") == "ok") & null_value).alias("_null_value"),
     )
-    blank = clean_line(F.col("line")) == ""
-    text_counts = lines.where(~blank).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("_n_text"), F.count_distinct("line").alias("_n_distinct")
+    head = lines.where(F.col("line_no") == 1).select(
+        "file_name",
+        "line",
+        F.lit("header").alias("status"),
+        header_names(F.col("line")).alias("header_columns"),
+        F.lit(False).alias("_null_value"),
     )
-    totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    j = (
-        totals.join(headers(lines), "file_name", "left")
-        .join(per_line, "file_name", "left")
-        .join(rows, "file_name", "left")
-        .join(text_counts, "file_name", "left")
+    every = body.unionByName(head)
+    text = F.when(clean_line(F.col("line")) != "", F.col("line"))
+    status = F.col("status")
+    agg = every.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.first("header_columns", ignorenulls=True).alias("header_columns"),
+        F.count(F.when(status == "blank", 1)).alias("n_blank"),
+        F.count(F.when(status.isin("bad_width", "no_header"), 1)).alias("n_bad_width"),
+        F.count(F.when(status == "ok", 1)).alias("n_rows"),
+        (F.count(text) - F.count_distinct(text)).alias("n_repeated_lines"),
+        F.count(F.when(F.col("_null_value"), 1)).alias("n_null_value"),
     )
-    zero = F.lit(0).cast("bigint")
-    return j.select(
-        "file_name",
-        "n_lines",
-        "header_columns",
-        F.coalesce("n_blank", zero).alias("n_blank"),
-        F.coalesce("n_bad_width", zero).alias("n_bad_width"),
-        F.coalesce("n_rows", zero).alias("n_rows"),
-        F.coalesce(F.col("_n_text") - F.col("_n_distinct"), zero).alias("n_repeated_lines"),
-        F.coalesce("n_null_value", zero).alias("n_null_value"),
+    return agg.select(
+        "file_name", "n_lines", "header_columns", "n_blank", "n_bad_width", "n_rows", "n_repeated_lines", "n_null_value"
     )

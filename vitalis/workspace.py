@@ -57,11 +57,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """`df` computed once and written to the checkpoint directory, with its
-    lineage cut: later plans read the saved result, and a lost executor
-    costs a re-read rather than a recomputation from the raw input."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """`df` computed once and written as a Parquet table under the
+    checkpoint directory, lineage cut: later plans read the saved result,
+    and a lost executor costs a re-read rather than a recomputation from
+    the raw input. (An RDD checkpoint would compute the plan a second time
+    to write it, and store rows in a slower row format.)"""
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def tables_tag(tables_dir: str) -> str:
