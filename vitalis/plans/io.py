@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitalis.operators import features, ingest, predictions, quality
 from vitalis.schema import READINGS_SCHEMA
 from vitalis.sources import csv_export, csv_files, json_lines
-from vitalis.sources.tables import read_table
+from vitalis.sources.tables import read_table, table_path
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable, string_widths, with_declared_widths
 from vitalis.workspace import job_dir, new_run_dir, tables_tag
 
@@ -112,11 +112,11 @@ def append_export_to_readings(
 
 
 def readings_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge readings parsed from the export files into a copy of the
-    training readings, adding only new readings; returns the table after."""
+    """Merge readings parsed from the export files into the training
+    readings, adding only new readings; returns the table after. The given
+    table is the read-only base; new rows go to this run's append folder."""
     run = new_run_dir(spark, "readings_append", tables_tag(tables_dir))
-    target = AppendOnlyTable(spark, f"{run}/vitals_history")
-    target.append(read_table(spark, tables_dir, "vitals_history"))
+    target = AppendOnlyTable(spark, f"{run}/appended_readings", base=[table_path(tables_dir, "vitals_history")])
     append_export_to_readings(
         spark, target, _export_lines(spark, tables_dir), ReplaceableTable(spark, f"{run}/quarantined_lines")
     )

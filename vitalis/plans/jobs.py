@@ -19,7 +19,7 @@ from vitalis.ml.training import TrainedModel, train_readmission_model
 from vitalis.operators import registry as reg
 from vitalis.plans.io import append_export_to_readings
 from vitalis.sources.csv_files import write_csv_snapshot
-from vitalis.sources.tables import read_table
+from vitalis.sources.tables import read_table, table_path
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
 from vitalis.workspace import job_dir, new_run_dir, tables_tag
 
@@ -118,12 +118,11 @@ def score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One unattended run: ingest new export files into (a copy of) the
-    training readings, retrain, move the pointer and rescore the waiting
-    patients. Returns one summary row."""
+    """One unattended run: ingest new export files into the training
+    readings (appended beside the read-only given table), retrain, move the
+    pointer and rescore the waiting patients. Returns one summary row."""
     run = new_run_dir(spark, "nightly", tables_tag(tables_dir))
-    target = AppendOnlyTable(spark, f"{run}/vitals_history")
-    target.append(read_table(spark, tables_dir, "vitals_history"))
+    target = AppendOnlyTable(spark, f"{run}/appended_readings", base=[table_path(tables_dir, "vitals_history")])
     added = append_export_to_readings(
         spark, target, read_table(spark, tables_dir, "vitals_export"), ReplaceableTable(spark, f"{run}/quarantined_lines")
     ).count()

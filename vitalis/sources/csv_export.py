@@ -32,8 +32,9 @@ EXPORT_COLUMNS = (
     ("DAYS_SINCE_DISCHARGE", "int"),
 )
 
-# One field after a comma: a quoted field (quotes doubled inside) or plain text.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# One field after a comma: a quoted field (quotes doubled inside, written as
+# an unrolled loop so long notes do not backtrack) or plain text.
+_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,"]*)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"

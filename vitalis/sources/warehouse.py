@@ -79,17 +79,26 @@ class ReplaceableTable:
 
 
 class AppendOnlyTable:
-    """A Parquet table that only ever grows: each write adds files."""
+    """A Parquet table that only ever grows: each write adds files.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `base` names read-only Parquet paths holding the table's earlier rows;
+    appends go to `path` only, so a large existing table gains rows without
+    being copied or rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = list(base or [])
 
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        paths = self.base + ([self.path] if path_exists(self.spark, self.path) else [])
+        if not paths:
+            raise FileNotFoundError(f"table {self.path} has no rows yet")
+        return self.spark.read.parquet(*paths)
 
 
 def string_widths(df: DataFrame) -> dict[str, int]:
