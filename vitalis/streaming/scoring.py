@@ -6,6 +6,11 @@ batch touches from all of that patient's readings seen so far, and writes
 those predictions as the batch's folder of the predictions log. A patient's
 current predictions are the rows of the newest batch that scored them, so
 earlier ones are replaced without rewriting the table.
+
+The seen-readings table is partitioned by a hash bucket of the patient key,
+and touched patients are matched on (key, bucket): dynamic partition
+pruning then reads only the buckets that hold touched patients, rather than
+every reading ever seen.
 """
 
 from __future__ import annotations
@@ -21,22 +26,28 @@ from vitalis.sources.warehouse import broadcast_if_small
 
 # Most touched patients per batch for which the key list is broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+# Hash buckets of the patient key in the seen-readings table.
+KEY_BUCKETS = 64
 
 
 def _rescore_batch(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, model_id: str, seen: str, log: str):
     key = spec.roles.key
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*READINGS_COLUMNS).write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
-        all_seen = spark.read.parquet(seen).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        batch = batch.persist()
+        rows = batch.select(*READINGS_COLUMNS).withColumn("key_bucket", bucket)
+        rows.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{seen}/batch_id={batch_id}")
+        all_seen = spark.read.parquet(seen).where(F.col("batch_id") <= batch_id)
         touched = broadcast_if_small(
-            batch.where(F.col(key).isNotNull()).select(key).distinct(), MAX_BROADCAST_KEYS
+            batch.where(F.col(key).isNotNull()).select(key, bucket.alias("key_bucket")).distinct(), MAX_BROADCAST_KEYS
         )
-        readings = all_seen.join(touched, key, "left_semi")
+        readings = all_seen.join(touched, [key, "key_bucket"], "left_semi").drop("batch_id", "key_bucket")
         scored = score_readings(model, spec, readings, model_id)
         scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{log}/batch_id={batch_id}"
         )
+        batch.unpersist()
 
     return handle
 
