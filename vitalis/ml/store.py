@@ -13,10 +13,15 @@ from pyspark.sql import SparkSession
 from vitalis.operators.features import FeatureSpec
 
 
+def save_spec(spark: SparkSession, spec: FeatureSpec, path: str) -> None:
+    """Write the spec as one JSON line under `path`/spec."""
+    spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
+
+
 def save_model(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str) -> None:
     """Write model and spec under `path`, replacing an earlier save there."""
     model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
+    save_spec(spark, spec, path)
 
 
 def load_spec(spark: SparkSession, path: str) -> FeatureSpec:

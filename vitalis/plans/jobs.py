@@ -41,15 +41,28 @@ def _seed_registry(spark: SparkSession, tables_dir: str, run: str) -> tuple[Appe
 
 
 def run_training(
-    spark: SparkSession, tables_dir: str, readings: DataFrame | None = None, run: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    readings: DataFrame | None = None,
+    run: str | None = None,
+    fill_unknown_labels: bool = False,
 ) -> tuple[TrainedModel, str]:
     """Train on the given (default: the tables') training readings in a new
-    run folder, and record the run as the newest for the tables."""
+    run folder, and record the run as the newest for the tables.
+
+    `fill_unknown_labels` keeps readings with an unknown outcome, read as 0,
+    instead of dropping them."""
     run = run or new_run_dir(spark, "training", tables_tag(tables_dir))
     registry, pointer = _seed_registry(spark, tables_dir, run)
     readings = readings if readings is not None else read_table(spark, tables_dir, "vitals_history")
     trained = train_readmission_model(
-        spark, readings, registry, pointer, f"{run}/models", f"{run}/snapshots/training_readings.csv"
+        spark,
+        readings,
+        registry,
+        pointer,
+        f"{run}/models",
+        f"{run}/snapshots/training_readings.csv",
+        fill_unknown_labels=fill_unknown_labels,
     )
     ReplaceableTable(spark, f"{run}/leaderboard").replace(leaderboard_frame(spark, trained.leaderboard))
     ReplaceableTable(spark, f"{run}/summary").replace(trained.summary(spark))
@@ -86,10 +99,10 @@ def resolve_model(spark: SparkSession, run: str, model_name: str = reg.DEFAULT_M
     return model_id, model, spec
 
 
-def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_job(spark: SparkSession, tables_dir: str, fill_unknown_labels: bool = False) -> DataFrame:
     """Train the readmission classifier on the labelled training readings,
     save model and spec, register it and move the pointer; one summary row."""
-    trained, _ = run_training(spark, tables_dir)
+    trained, _ = run_training(spark, tables_dir, fill_unknown_labels=fill_unknown_labels)
     return trained.summary(spark)
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalis.operators import cohorts, features, predictions, preview, quality
+from vitalis.ml.store import load_spec, save_spec
 from vitalis.sources.tables import read_table
+from vitalis.workspace import job_dir, tables_tag
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,9 +47,12 @@ def join_label_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ordered feature columns the training readings yield."""
+    """The ordered feature columns the training readings yield, saved as
+    the spec file a model directory carries and read back from it."""
     spec = features.fit_feature_spec(_history(spark, tables_dir))
-    return features.spec_frame(spark, spec)
+    path = job_dir(spark, "feature_specs", tables_tag(tables_dir))
+    save_spec(spark, spec, path)
+    return features.spec_frame(spark, load_spec(spark, path))
 
 
 def patient_features(spark: SparkSession, tables_dir: str) -> DataFrame:
