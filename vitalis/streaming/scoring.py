@@ -27,7 +27,7 @@ from vitalis.sources.warehouse import broadcast_if_small
 # Most touched patients per batch for which the key list is broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 # Hash buckets of the patient key in the seen-readings table.
-KEY_BUCKETS = 64
+KEY_BUCKETS = 16
 
 
 def _rescore_batch(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, model_id: str, seen: str, log: str):
