@@ -158,3 +158,64 @@ def test_whole_table_features_keep_every_patient_with_a_usable_reading(spark, sf
         & F.col("OBSV_VALUE_NUMERIC").isNotNull() & ~F.isnan("OBSV_VALUE_NUMERIC")
     )
     assert out.select("PATIENT_NUM").distinct().count() == usable.select("PATIENT_NUM").distinct().count()
+
+
+def brute_force_features(rows):
+    """The feature matrix computed row by row in plain Python."""
+    usable = {}
+    demo, labels = set(), set()
+    for key, age, gender, code, value, label in rows:
+        demo.add((key, age, gender))
+        labels.add((key, label))
+        if key is None or code is None:
+            continue
+        if value is not None and not math.isnan(value):
+            usable.setdefault((key, code), []).append(value)
+
+    def stats(vals):
+        m = sum(vals) / len(vals)
+        sd = math.sqrt(sum((x - m) ** 2 for x in vals) / (len(vals) - 1)) if len(vals) > 1 else None
+        return {"MAX": max(vals), "MEAN": m, "MIN": min(vals), "std": sd}
+
+    per = {k: stats(v) for k, v in usable.items()}
+    codes = sorted({c for _, c in per})
+    columns = [
+        (s, c)
+        for s in ("MAX", "MEAN", "MIN", "std")
+        for c in codes
+        if any(per[k][s] is not None for k in per if k[1] == c) and "READ" not in f"OBS_{s}_{c}"
+    ]
+    with_row = {k for k, _ in per}
+    out = []
+    for key, label in labels:
+        if key is None or key not in with_row:
+            continue
+        for k2, age, gender in demo:
+            if k2 != key:
+                continue
+            feats = [per.get((key, c), {}).get(s) for s, c in columns]
+            out.append(
+                (key, label if label is not None else 0, age if age is not None else 0, gender if gender is not None else "0")
+                + tuple(0.0 if v is None else v for v in feats)
+            )
+    names = [f"OBS_{s}_{c}" for s, c in columns]
+    return names, out
+
+
+def test_features_match_brute_force(spark, sf001, odd):
+    from vitalis.plans import reports
+    from vitalis.sources.tables import read_table
+
+    six = ["PATIENT_NUM", "AGE", "GENDER_NAME", "OBSERVATION_CODE", "OBSV_VALUE_NUMERIC", "READMISSION_FLG"]
+    for tables in (sf001, odd):
+        raw = [tuple(r) for r in read_table(spark, tables, "vitals_history").select(*six).collect()]
+        rows = [(k, a, g, c, v, lab) for k, a, g, c, v, lab in raw]
+        names, want = brute_force_features(rows)
+        got_df = reports.patient_features(spark, tables)
+        assert got_df.columns == ["PATIENT_NUM", "READMISSION_FLG", "AGE", "GENDER_NAME"] + names
+        got = sorted((tuple(r) for r in got_df.collect()), key=lambda r: r[:4])
+        want = sorted(want, key=lambda r: r[:4])
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert g[:4] == w[:4]
+            assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(g[4:], w[4:]))

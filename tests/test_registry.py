@@ -10,32 +10,20 @@ import pytest
 
 from tests.oracle import assert_matches
 from vitalis.operators import registry as reg
+from vitalis.plans import io
 from vitalis.plans import registry as plans
+from vitalis.plans.registry_sql import (
+    MODELS_BY_NAME_SQL,
+    POINTER_DRIFT_CHECK_SQL,
+    PUBLISH_LATEST_MODEL_SQL,
+    PUBLISH_PREDICTIONS_SQL,
+    RESOLVE_LATEST_MODEL_SQL,
+)
 from vitalis.schema import POINTER_SCHEMA, REGISTRY_SCHEMA
 from vitalis.sources.warehouse import AppendOnlyTable
 
 WHEN = datetime(2026, 11, 2, 8, 0, 0, tzinfo=timezone.utc)
 
-PUBLISH_LATEST_MODEL_SQL = """
-SELECT MODEL_NAME, LATEST_MODEL_ID FROM (
-  SELECT MODEL_NAME, MODEL_ID AS LATEST_MODEL_ID,
-         row_number() OVER (PARTITION BY MODEL_NAME ORDER BY VERSION DESC, CREATED_AT DESC, MODEL_ID DESC) AS rn
-  FROM model_history WHERE VERSION IS NOT NULL)
-WHERE rn = 1
-"""
-
-MODELS_BY_NAME_SQL = "SELECT * FROM model_history WHERE MODEL_NAME = 'Readmission'"
-
-POINTER_DRIFT_SQL = f"""
-WITH p AS (SELECT DISTINCT MODEL_NAME, LATEST_MODEL_ID AS pointer_id FROM model_pointer),
-l AS ({PUBLISH_LATEST_MODEL_SQL}),
-v AS (SELECT MODEL_NAME, MODEL_ID, max(VERSION) AS pointer_version FROM model_history GROUP BY 1, 2)
-SELECT p.MODEL_NAME, p.pointer_id, l.LATEST_MODEL_ID AS latest_id, v.pointer_version,
-       l.LATEST_MODEL_ID IS NULL OR l.LATEST_MODEL_ID <> p.pointer_id AS stale
-FROM p LEFT JOIN l ON p.MODEL_NAME = l.MODEL_NAME
-LEFT JOIN v ON v.MODEL_NAME = p.MODEL_NAME AND v.MODEL_ID = p.pointer_id
-"""
-
 
 def test_register_resolve_publish(spark):
     table = AppendOnlyTable(spark, os.path.join(tempfile.mkdtemp(prefix="vitalis-reg-"), "registry"))
@@ -71,7 +59,9 @@ def test_registry_queries_match_reference_sql(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     assert_matches(plans.publish_latest_model(spark, tables_dir), tables_dir, PUBLISH_LATEST_MODEL_SQL)
     assert_matches(plans.models_by_name(spark, tables_dir), tables_dir, MODELS_BY_NAME_SQL)
-    assert_matches(plans.pointer_drift_check(spark, tables_dir), tables_dir, POINTER_DRIFT_SQL)
+    assert_matches(plans.pointer_drift_check(spark, tables_dir), tables_dir, POINTER_DRIFT_CHECK_SQL)
+    assert_matches(plans.resolve_latest_model(spark, tables_dir), tables_dir, RESOLVE_LATEST_MODEL_SQL)
+    assert_matches(io.publish_predictions(spark, tables_dir), tables_dir, PUBLISH_PREDICTIONS_SQL)
 
 
 def test_models_by_name_filter_reaches_the_scan(spark, sf001):
