@@ -19,6 +19,18 @@ FROM (SELECT PATIENT_NUM, OBSERVATION_CODE,
 GROUP BY PATIENT_NUM, OBSERVATION_CODE
 """
 
+PROJECT_COLUMNS_SQL = "SELECT PATIENT_NUM, AGE, GENDER_NAME FROM vitals_history"
+
+RENAME_STATS_SQL = """
+SELECT PATIENT_NUM, OBSERVATION_CODE, min(v) AS OBS_MIN, max(v) AS OBS_MAX, avg(v) AS OBS_MEAN,
+       stddev_samp(v) AS OBS_std
+FROM (SELECT PATIENT_NUM, OBSERVATION_CODE,
+             CASE WHEN isnan(OBSV_VALUE_NUMERIC) THEN NULL ELSE OBSV_VALUE_NUMERIC END AS v
+      FROM vitals_history
+      WHERE PATIENT_NUM IS NOT NULL AND OBSERVATION_CODE IS NOT NULL)
+GROUP BY PATIENT_NUM, OBSERVATION_CODE
+"""
+
 DISTINCT_DEMOGRAPHICS_SQL = "SELECT DISTINCT PATIENT_NUM, AGE, GENDER_NAME FROM vitals_history"
 
 DISTINCT_LABELS_SQL = "SELECT DISTINCT PATIENT_NUM, READMISSION_FLG FROM vitals_history"
