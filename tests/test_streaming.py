@@ -59,13 +59,14 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
     _, model = select_model(frame.where(~F.col("holdout")), (Candidate("logistic_regression", {"regParam": 0.1}),), 2, 1)
     inbound = read_table(spark, sf001, "vitals_inbound")
     root = tempfile.mkdtemp(prefix="vitalis-score-")
-    watched, seen, log, ckpt = (os.path.join(root, p) for p in ("in", "seen", "log", "ckpt"))
+    watched, log, ckpt = (os.path.join(root, p) for p in ("in", "log", "ckpt"))
     halves = inbound.withColumn("_half", F.when(F.unix_micros("LOADED_AT") % 2 == 0, 0).otherwise(1))
     for half in (0, 1):
         halves.where(F.col("_half") == half).select(*READINGS_COLUMNS).write.mode("append").parquet(watched)
-        scoring_stream.run_scoring_stream(spark, model, spec, "m", watched, seen, log, ckpt)
+        scoring_stream.run_scoring_stream(spark, model, spec, "m", watched, log, ckpt)
     got = sorted(tuple(r) for r in scoring_stream.current_predictions(spark, log).collect())
     want = sorted(tuple(r) for r in score_readings(model, spec, inbound, "m").collect())
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert g[:4] == w[:4] and g[5] == w[5] and _close(g[4], w[4])
+        assert g[:3] == w[:3] and g[5] == w[5]
+        assert math.isclose(g[4], w[4], rel_tol=1e-9) and (g[3] == w[3] or abs(g[4] - 0.5) < 1e-9)

@@ -253,10 +253,15 @@ def features_internal(
         left = distinct_demographics(readings, roles)
         head = [roles.key, roles.age, roles.gender]
     joined = left.where(F.col(roles.key).isNotNull()).join(wide, roles.key, "inner")
-    feats = spec.internal_names
-    out = joined.select(*head, *feats)
-    numeric = [c for c in head if c not in (roles.key, roles.gender)] + feats
-    return _fill(out, numeric, [roles.gender])
+    return fill_features(joined.select(*head, *spec.internal_names), spec, with_label)
+
+
+def fill_features(rows: DataFrame, spec: FeatureSpec, with_label: bool = True) -> DataFrame:
+    """Feature rows with every missing cell set to 0 ("0" for gender), NaN
+    included; the key is left as it is."""
+    roles = spec.roles
+    numeric = ([roles.label] if with_label else []) + [roles.age] + spec.internal_names
+    return _fill(rows, numeric, [roles.gender])
 
 
 def labelled_feature_rows(

@@ -1,16 +1,18 @@
 """Re-scoring waiting patients as their readings stream in.
 
-Each micro-batch appends its readings to the seen-readings table (one
-folder per batch, overwritten on a retry), then re-scores every patient the
-batch touches from all of that patient's readings seen so far, and writes
-those predictions as the batch's folder of the predictions log. A patient's
-current predictions are the rows of the newest batch that scored them, so
-earlier ones are replaced without rewriting the table.
-
-The seen-readings table is partitioned by a hash bucket of the patient key,
-and touched patients are matched on (key, bucket): dynamic partition
-pruning then reads only the buckets that hold touched patients, rather than
-every reading ever seen.
+A streaming aggregation keyed by patient keeps, in the checkpointed state
+store, everything the patient's feature rows need under the model's spec:
+per spec code the running max, mean, min and sample standard deviation,
+the count of usable readings of any code, and the set of distinct (age,
+gender) pairs. In update mode each micro-batch emits the full, current
+state of every patient it touched, so re-scoring costs work in proportion
+to the batch, never to the patient's history, however many readings one
+patient holds.
+
+`foreachBatch` turns those rows into feature rows, scores them and writes
+them as the batch's own folder of the predictions log (overwritten on a
+replay). A patient's current predictions are the rows of the newest batch
+that scored them, so earlier ones are replaced without rewriting the table.
 """
 
 from __future__ import annotations
@@ -19,35 +21,49 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.ml.scoring import score_readings
-from vitalis.operators.features import FeatureSpec
-from vitalis.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from vitalis.sources.warehouse import broadcast_if_small
+from vitalis.functions.columns import clean_value, is_usable_value
+from vitalis.ml.scoring import score_features
+from vitalis.operators.features import STAT_ORDER, FeatureSpec, fill_features
+from vitalis.schema import READINGS_SCHEMA
+
+_AGGREGATE = {"MAX": F.max, "MEAN": F.avg, "MIN": F.min, "std": F.stddev_samp}
+
+
+def patient_state(arrivals: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Per patient: usable-reading count, distinct (age, gender) pairs and
+    the four statistics of every spec code, as one running aggregation."""
+    r = spec.roles
+    value = clean_value(r.value)
+    usable = F.col(r.code).isNotNull() & is_usable_value(r.value)
+    aggs = [
+        F.count(F.when(usable, 1)).alias("_n_usable"),
+        F.collect_set(F.struct(F.col(r.age).alias("age"), F.col(r.gender).alias("gender"))).alias("_pairs"),
+    ]
+    for i, code in enumerate(spec.codes):
+        of_code = F.when(F.col(r.code) == F.lit(code), value)
+        aggs += [_AGGREGATE[s](of_code).alias(f"_c{i}_{s}") for s in STAT_ORDER]
+    return arrivals.where(F.col(r.key).isNotNull()).groupBy(r.key).agg(*aggs)
 
-# Most touched patients per batch for which the key list is broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
-# Hash buckets of the patient key in the seen-readings table.
-KEY_BUCKETS = 16
 
+def state_to_features(state: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Scoring feature rows (key, age, gender, `_f1..`) of patients with a
+    usable reading: one row per distinct (age, gender) pair, filled."""
+    r = spec.roles
+    code_pos = {c: i for i, c in enumerate(spec.codes)}
+    picks = [
+        F.col(f"_c{code_pos[c.code]}_{c.stat}").alias(name) for c, name in zip(spec.columns, spec.internal_names)
+    ]
+    rows = state.where(F.col("_n_usable") > 0).select(r.key, F.explode("_pairs").alias("_p"), *picks)
+    rows = rows.select(r.key, F.col("_p.age").alias(r.age), F.col("_p.gender").alias(r.gender), *spec.internal_names)
+    return fill_features(rows, spec, with_label=False)
 
-def _rescore_batch(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, model_id: str, seen: str, log: str):
-    key = spec.roles.key
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).cast("int")
 
+def _score_batch(model: PipelineModel, spec: FeatureSpec, model_id: str, log: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = batch.select(*READINGS_COLUMNS).withColumn("key_bucket", bucket)
-        rows.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{seen}/batch_id={batch_id}")
-        all_seen = spark.read.parquet(seen).where(F.col("batch_id") <= batch_id)
-        touched = broadcast_if_small(
-            batch.where(F.col(key).isNotNull()).select(key, bucket.alias("key_bucket")).distinct(), MAX_BROADCAST_KEYS
-        )
-        readings = all_seen.join(touched, [key, "key_bucket"], "left_semi").drop("batch_id", "key_bucket")
-        scored = score_readings(model, spec, readings, model_id)
-        scored.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{log}/batch_id={batch_id}"
-        )
-        batch.unpersist()
+        scored = score_features(model, state_to_features(batch, spec), spec)
+        scored.withColumn("MODEL_ID", F.lit(model_id)).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
     return handle
 
@@ -58,7 +74,6 @@ def run_scoring_stream(
     spec: FeatureSpec,
     model_id: str,
     source_dir: str,
-    seen_path: str,
     log_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
@@ -68,9 +83,10 @@ def run_scoring_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(source_dir)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_rescore_batch(spark, model, spec, model_id, seen_path, log_path))
+        patient_state(reader.parquet(source_dir), spec)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_score_batch(model, spec, model_id, log_path))
         .trigger(availableNow=True)
         .start()
     )
