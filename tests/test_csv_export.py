@@ -6,6 +6,9 @@ import csv
 import re
 from datetime import datetime, timezone
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from vitalis.sources import csv_export
 from vitalis.sources.tables import read_table
 
@@ -140,3 +143,30 @@ def test_audit_matches_brute_force(spark, sf001, odd):
         got = {k: (v[0], list(v[1]), *v[2:]) for k, v in got.items()}
         want = {k: (v[0], v[1], *v[2:]) for k, v in brute_force_audit([tuple(r) for r in lines.collect()]).items()}
         assert got == want
+
+
+text = st.text(
+    alphabet=st.sampled_from(list('ab ,"Zéø水-') + ["\t"]), min_size=0, max_size=12
+).filter(lambda t: t not in TOKENS)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(text, text, text), min_size=1, max_size=15).map(lambda rows: rows + [("", "", "")]))
+def test_text_fields_round_trip_through_csv(spark, rows):
+    import io
+
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(["PATIENT_NAME", "RESIDENCE", "CONDITION"])
+    writer.writerows(rows)
+    lines = [("f.csv", i + 1, t) for i, t in enumerate(buf.getvalue().split("\n")[:-1])]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    parsed, bad = csv_export.parse_export(df)
+    got = sorted((r["line_no"], r["PATIENT_NAME"], r["RESIDENCE"], r["CONDITION"]) for r in parsed.collect())
+
+    def expect(v):
+        return None if v == "" else v
+
+    want = [(i + 2, *(expect(v) for v in row)) for i, row in enumerate(rows)]
+    assert bad.count() == 0
+    assert got == want

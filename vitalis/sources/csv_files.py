@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalis.sources.csv_export import MISSING_TOKENS, missing_to_null
+from vitalis.sources.csv_export import missing_to_null
 
 # Timestamps keep microseconds and state their UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
@@ -64,5 +64,3 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         cols.append(value.alias(f.name))
     return raw.select(*cols)
 
-
-__all__ = ["MISSING_TOKENS", "read_csv_typed", "write_csv_snapshot"]
