@@ -155,7 +155,7 @@ def fit_feature_spec(
 ) -> FeatureSpec:
     """Decide the feature columns from training readings.
 
-    Only one row per code reaches the driver, capped at `max_codes`.
+    Only one row per code reaches the Spark driver, capped at `max_codes`.
     """
     stats = stats if stats is not None else observation_stats(readings, roles)
     cand = spec_candidates(stats, roles).limit(max_codes + 1).collect()

@@ -4,7 +4,7 @@ The registry is an append-only table of (name, id, version, display name,
 description, path, created at). The pointer holds one row per model name
 naming the id that scoring uses. Both are tiny next to the readings, but
 the operators stay declarative so they read any registry size; only the
-single id a job needs is brought to the driver.
+single id a job needs is brought to the Spark driver.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def resolve_latest_model(pointer: DataFrame, name: str = DEFAULT_MODEL_NAME) ->
 
     Raises UnknownModelError when no row matches and AmbiguousModelError
     when matching rows carry more than one id. The filter reaches the scan;
-    at most two rows come back to the driver.
+    at most two rows come back to the Spark driver.
     """
     rows = pointer_rows(pointer, name).limit(2).collect()
     if not rows:

@@ -2,7 +2,7 @@
 
 A snapshot is the raw input as the job saw it, kept for audit. It is
 written by every task in parallel (one part file per partition) and read
-back in parallel; nothing passes through the driver.
+back in parallel; nothing passes through the Spark driver.
 """
 
 from __future__ import annotations
