@@ -32,6 +32,7 @@ from vitalis.operators.features import FeatureSpec, labelled_feature_rows
 from vitalis.schema import POINTER_SCHEMA
 from vitalis.sources.csv_files import write_csv_snapshot
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
+from vitalis.workspace import remove_scratch
 
 # Feature rows per cached training partition (each row is one small vector).
 ROWS_PER_TRAINING_PARTITION = 200_000
@@ -69,7 +70,9 @@ class TrainedModel:
         )
 
 
-def training_frame(readings: DataFrame, fill_unknown_labels: bool = False) -> tuple[DataFrame, FeatureSpec]:
+def training_frame(
+    readings: DataFrame, fill_unknown_labels: bool = False, scratch: list[str] | None = None
+) -> tuple[DataFrame, FeatureSpec]:
     """Model-ready rows (key, label, features, holdout) and the spec.
 
     Readings with an unknown outcome are dropped first; `fill_unknown_labels`
@@ -79,7 +82,7 @@ def training_frame(readings: DataFrame, fill_unknown_labels: bool = False) -> tu
     unpersists the frame when done.
     """
     source = readings if fill_unknown_labels else labelled_readings(readings)
-    feats, spec = labelled_feature_rows(source)
+    feats, spec = labelled_feature_rows(source, scratch=scratch)
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     spec = with_genders(spec, feats)
     # Iterative learners run one job per iteration over every partition, so
@@ -118,7 +121,8 @@ def train_readmission_model(
     """Train, save, register and publish a readmission model."""
     if snapshot_path:
         write_csv_snapshot(readings, snapshot_path)
-    frame, spec = training_frame(readings, fill_unknown_labels)
+    scratch: list[str] = []
+    frame, spec = training_frame(readings, fill_unknown_labels, scratch)
     try:
         train = frame.where(~F.col("holdout"))
         holdout = frame.where(F.col("holdout"))
@@ -128,6 +132,7 @@ def train_readmission_model(
         train_rows, holdout_rows = train.count(), holdout.count()
     finally:
         frame.unpersist()
+        remove_scratch(spark, scratch)
     model_id = f"mdl.{uuid.uuid4().hex}"
     path = f"{model_root.rstrip('/')}/{model_id}"
     save_model(spark, best, spec, path)

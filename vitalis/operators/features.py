@@ -269,13 +269,15 @@ def labelled_feature_rows(
     roles: Roles = DEFAULT_ROLES,
     exclude: str = DEFAULT_EXCLUDE,
     spec: FeatureSpec | None = None,
+    scratch: list[str] | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
     """Labelled feature rows (positional names) and the spec they follow.
 
     The long statistics are materialized once and feed both the spec and
-    the pivot, so the readings are aggregated a single time.
+    the pivot, so the readings are aggregated a single time; their folder
+    is added to `scratch` when given.
     """
-    stats = materialize(observation_stats(readings, roles))
+    stats = materialize(observation_stats(readings, roles), scratch)
     spec = spec or fit_feature_spec(readings, roles, exclude, stats=stats)
     return features_internal(readings, spec, True, stats), spec
 

@@ -56,19 +56,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
-def materialize(df):
+def materialize(df, scratch: list[str] | None = None):
     """`df` computed once and written as a Parquet table under the
     checkpoint directory, lineage cut: later plans read the saved result,
     and a lost executor costs a re-read rather than a recomputation from
     the raw input. (An RDD checkpoint would compute the plan a second time
-    to write it, and store rows in a slower row format.)"""
+    to write it, and store rows in a slower row format.)
+
+    The folder is appended to `scratch` when given, so a job that owns the
+    result can remove it once nothing reads it any more."""
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if scratch is not None:
+        scratch.append(path)
     return spark.read.parquet(path)
 
 
+def remove_scratch(spark: SparkSession, scratch: list[str]) -> None:
+    """Delete scratch tables this run wrote with `materialize`."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in scratch:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+    scratch.clear()
+
+
 def tables_tag(tables_dir: str) -> str:
     """A short stable tag naming a tables directory in workspace paths."""
     return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
