@@ -98,6 +98,12 @@ def training_frame(
     return frame, spec
 
 
+def registered_version(registry: AppendOnlyTable, model_id: str) -> int | None:
+    """Version under which `model_id` is registered, or None."""
+    rows = registry.read().where(F.col("MODEL_ID") == F.lit(model_id)).select("VERSION").limit(1).collect()
+    return rows[0]["VERSION"] if rows else None
+
+
 def move_pointer(spark: SparkSession, pointer: ReplaceableTable, model_name: str, model_id: str) -> None:
     """Replace the pointer row of `model_name`, keeping other names' rows."""
     new_row = spark.createDataFrame([(model_name, model_id)], POINTER_SCHEMA)
@@ -117,8 +123,13 @@ def train_readmission_model(
     model_name: str = reg.DEFAULT_MODEL_NAME,
     fill_unknown_labels: bool = False,
     candidates=DEFAULT_CANDIDATES,
+    model_id: str | None = None,
 ) -> TrainedModel:
-    """Train, save, register and publish a readmission model."""
+    """Train, save, register and publish a readmission model.
+
+    `model_id` fixes the new model's id (default: a fresh random id); a
+    caller that may replay the same work passes a deterministic one and
+    checks `registered_version` first."""
     if snapshot_path:
         write_csv_snapshot(readings, snapshot_path)
     scratch: list[str] = []
@@ -133,7 +144,7 @@ def train_readmission_model(
     finally:
         frame.unpersist()
         remove_scratch(spark, scratch)
-    model_id = f"mdl.{uuid.uuid4().hex}"
+    model_id = model_id or f"mdl.{uuid.uuid4().hex}"
     path = f"{model_root.rstrip('/')}/{model_id}"
     save_model(spark, best, spec, path)
     entry = reg.registry_entry(

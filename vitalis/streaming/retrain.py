@@ -4,11 +4,15 @@ The training table's folder is watched as a file stream. A micro-batch
 that carries at least one labelled reading triggers a retrain on the whole
 table as it stands; batches with only unlabelled readings change nothing.
 Each batch's outcome is recorded in its own folder, and a replayed batch
-whose outcome is already recorded is skipped.
+whose outcome is already recorded is skipped. The retrain callback should
+name its model with `batch_model_id`, so that a batch replayed after its
+model was registered but before its outcome was recorded is recognised in
+the registry instead of being registered twice.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,11 @@ from vitalis.schema import LABEL, READINGS_SCHEMA
 from vitalis.sources.warehouse import path_exists
 
 
+def batch_model_id(stream_id: str, batch_id: int) -> str:
+    """A model id determined by the stream and batch alone."""
+    return "mdl." + hashlib.sha1(f"{stream_id}:{batch_id}".encode()).hexdigest()
+
+
 def _on_batch(spark: SparkSession, retrain: Callable[[int], DataFrame], outcomes_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{outcomes_path}/batch_id={batch_id}"
