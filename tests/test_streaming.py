@@ -36,10 +36,16 @@ def test_stats_stream_equals_batch_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="vitalis-stream-")
     watched, table, ckpt = (os.path.join(root, p) for p in ("in", "stats", "ckpt"))
     everything = []
-    for batch in arrivals:
+    for i, batch in enumerate(arrivals):
         everything += batch
         readings(spark, batch).write.mode("append").parquet(watched)
         stats_stream.run_stats_stream(spark, watched, table, ckpt)
+        if i == 1:
+            # Compacting midway must not change what readers see.
+            before = sorted(map(tuple, stats_stream.current_stats(spark, table).collect()), key=repr)
+            stats_stream.compact_stats(spark, table)
+            after = sorted(map(tuple, stats_stream.current_stats(spark, table).collect()), key=repr)
+            assert before == after
     # A restart with nothing new changes nothing.
     stats_stream.run_stats_stream(spark, watched, table, ckpt)
     got = {(r[0], r[1]): tuple(r[2:]) for r in stats_stream.current_stats(spark, table).collect()}

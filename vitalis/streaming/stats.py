@@ -10,6 +10,11 @@ writes them to the long statistics table as that batch's own folder,
 overwriting it on a retry, so a replayed batch never counts twice. The
 current statistics are, per group, the row of its newest batch; this keeps
 every write proportional to the batch, not to the table.
+
+`compact_stats` writes the current statistics as a snapshot (replaced
+atomically). Readers then take the newest snapshot plus only the batch
+folders after it, which partition pruning finds without reading the older
+ones, so reads stay proportional to the groups rather than to the history.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.columns import clean_value
 from vitalis.schema import DEFAULT_ROLES, READINGS_SCHEMA, Roles
+from vitalis.sources.warehouse import ReplaceableTable
 
 STATS_COLUMNS = ["n_values", "OBS_MIN", "OBS_MAX", "OBS_MEAN", "OBS_std"]
 
@@ -74,10 +80,34 @@ def run_stats_stream(
     query.awaitTermination()
 
 
+def _snapshots(spark: SparkSession, table_path: str) -> ReplaceableTable:
+    return ReplaceableTable(spark, table_path.rstrip("/") + "_compacted")
+
+
+def _latest_rows(spark: SparkSession, table_path: str, roles: Roles) -> DataFrame:
+    """Per group, its newest row (with its batch id), from the newest
+    snapshot and the batch folders written after it."""
+    cols = [roles.key, roles.code, *STATS_COLUMNS, "batch_id"]
+    rows = spark.read.parquet(table_path).select(*cols)
+    snapshots = _snapshots(spark, table_path)
+    if snapshots.exists():
+        snapshot = snapshots.read().select(*cols)
+        through = snapshot.agg(F.max("batch_id")).first()[0]
+        if through is not None:
+            rows = rows.where(F.col("batch_id") > F.lit(through)).unionByName(snapshot)
+    latest = rows.groupBy(roles.key, roles.code).agg(
+        F.max_by(F.struct(*STATS_COLUMNS, "batch_id"), F.col("batch_id")).alias("_s")
+    )
+    return latest.select(roles.key, roles.code, *[F.col(f"_s.{c}").alias(c) for c in [*STATS_COLUMNS, "batch_id"]])
+
+
 def current_stats(spark: SparkSession, table_path: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Per (patient, code), the statistics written by its newest batch."""
-    log = spark.read.parquet(table_path)
-    latest = log.groupBy(roles.key, roles.code).agg(
-        F.max_by(F.struct(*STATS_COLUMNS), F.col("batch_id")).alias("_s")
-    )
-    return latest.select(roles.key, roles.code, *[F.col(f"_s.{c}").alias(c) for c in STATS_COLUMNS])
+    return _latest_rows(spark, table_path, roles).drop("batch_id")
+
+
+def compact_stats(spark: SparkSession, table_path: str, roles: Roles = DEFAULT_ROLES) -> None:
+    """Write the current statistics as the newest snapshot, so later reads
+    skip every batch folder it covers. Safe while the stream runs: batches
+    written meanwhile are newer than the snapshot and still read."""
+    _snapshots(spark, table_path).replace(_latest_rows(spark, table_path, roles))
