@@ -103,3 +103,18 @@ def test_selection_beats_baseline_and_round_trips(spark):
     a = sorted(tuple(r) for r in scored.collect())
     b = sorted(tuple(r) for r in again.collect())
     assert a == b
+
+
+def test_hash_bucket_matches_md5_definition(spark):
+    import hashlib
+    import random
+
+    from vitalis.functions.columns import hash_bucket
+
+    rng = random.Random(7)
+    keys = [0, -1, 2**62, -(2**63)] + [rng.randrange(-(2**63), 2**63) for _ in range(300)]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = {r[0]: r[1] for r in df.select("k", hash_bucket("k", "42", 100)).collect()}
+    for k in keys:
+        digest = hashlib.md5(f"42:{k}".encode()).hexdigest()
+        assert got[k] == int(digest[:8], 16) % 100
