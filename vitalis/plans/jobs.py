@@ -111,11 +111,17 @@ def predictions_table(spark: SparkSession, tables_dir: str) -> ReplaceableTable:
 
 
 def score_waiting_patients(
-    spark: SparkSession, run: str, readings: DataFrame, table: ReplaceableTable, snapshot_path: str
+    spark: SparkSession,
+    run: str,
+    readings: DataFrame,
+    table: ReplaceableTable,
+    snapshot_path: str,
+    model_name: str = reg.DEFAULT_MODEL_NAME,
 ) -> DataFrame:
     """Resolve the model by name, snapshot the input, score it and replace
-    the predictions table; returns the published rows."""
-    model_id, model, spec = resolve_model(spark, run)
+    the predictions table; returns the published rows. An unknown name
+    fails before anything is written."""
+    model_id, model, spec = resolve_model(spark, run, model_name)
     write_csv_snapshot(readings, snapshot_path)
     table.replace(score_readings(model, spec, readings, model_id))
     return table.read()
