@@ -76,3 +76,26 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001):
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and g[5] == w[5]
         assert math.isclose(g[4], w[4], rel_tol=1e-9) and (g[3] == w[3] or abs(g[4] - 0.5) < 1e-9)
+
+
+def test_retrain_stream_fires_only_for_labelled_arrivals(spark):
+    from vitalis.streaming import retrain
+
+    root = tempfile.mkdtemp(prefix="vitalis-retrain-")
+    watched, outcomes, ckpt = (os.path.join(root, p) for p in ("in", "out", "ckpt"))
+    calls = []
+
+    def fake_retrain(batch_id):
+        calls.append(batch_id)
+        return spark.createDataFrame([(retrain.batch_model_id(ckpt, batch_id),)], "MODEL_ID string")
+
+    # Made-up arrivals: one with an outcome, then one without.
+    readings(spark, [(1, 50, "F", "HR", 70.0, 1)]).write.mode("append").parquet(watched)
+    retrain.run_retrain_stream(spark, watched, fake_retrain, outcomes, ckpt)
+    readings(spark, [(2, 40, "M", "HR", 80.0, None)]).write.mode("append").parquet(watched)
+    retrain.run_retrain_stream(spark, watched, fake_retrain, outcomes, ckpt)
+    retrain.run_retrain_stream(spark, watched, fake_retrain, outcomes, ckpt)
+    assert calls == [0]
+    out = spark.read.parquet(outcomes).collect()
+    assert [(r["batch_id"], r["MODEL_ID"]) for r in out] == [(0, retrain.batch_model_id(ckpt, 0))]
+    assert retrain.batch_model_id(ckpt, 0) != retrain.batch_model_id(ckpt, 1)
