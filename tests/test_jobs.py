@@ -57,3 +57,11 @@ def test_unknown_model_name_fails_before_writing(spark, sf0001, trained):
     with pytest.raises(reg.UnknownModelError):
         jobs.score_waiting_patients(spark, run, read_table(spark, sf0001, "vitals_inbound"), table, snapshot, "NoSuch")
     assert not table.exists() and not os.path.exists(snapshot)
+
+
+def test_evaluation_reads_the_scores_training_reported_on(spark, sf0001, trained):
+    from vitalis.ml.evaluation import holdout_metrics
+
+    model, run = trained
+    m = holdout_metrics(jobs.holdout_scores_table(spark, run).read()).first()
+    assert m["n"] == model.holdout_rows and abs(m["auc"] - model.holdout_auc) < 1e-12

@@ -124,12 +124,15 @@ def train_readmission_model(
     fill_unknown_labels: bool = False,
     candidates=DEFAULT_CANDIDATES,
     model_id: str | None = None,
+    holdout_scores: ReplaceableTable | None = None,
 ) -> TrainedModel:
     """Train, save, register and publish a readmission model.
 
     `model_id` fixes the new model's id (default: a fresh random id); a
     caller that may replay the same work passes a deterministic one and
-    checks `registered_version` first."""
+    checks `registered_version` first. With `holdout_scores`, the scored
+    holdout rows (key, label, prediction, probability) are kept there, so
+    later evaluation reads exactly what the reported AUC was computed on."""
     if snapshot_path:
         write_csv_snapshot(readings, snapshot_path)
     scratch: list[str] = []
@@ -139,6 +142,9 @@ def train_readmission_model(
         holdout = frame.where(F.col("holdout"))
         board, best = select_model(train, candidates)
         scored = score(best, holdout, [spec.roles.key, "label"])
+        if holdout_scores is not None:
+            holdout_scores.replace(scored)
+            scored = holdout_scores.read()
         auc = exact_auc(scored)
         train_rows, holdout_rows = train.count(), holdout.count()
     finally:

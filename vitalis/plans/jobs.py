@@ -63,6 +63,7 @@ def run_training(
         f"{run}/models",
         f"{run}/snapshots/training_readings.csv",
         fill_unknown_labels=fill_unknown_labels,
+        holdout_scores=holdout_scores_table(spark, run),
     )
     ReplaceableTable(spark, f"{run}/leaderboard").replace(leaderboard_frame(spark, trained.leaderboard))
     ReplaceableTable(spark, f"{run}/summary").replace(trained.summary(spark))
@@ -70,6 +71,11 @@ def run_training(
     return trained, run
 
 
+def holdout_scores_table(spark: SparkSession, run: str) -> ReplaceableTable:
+    """The run's scored holdout rows: key, label, prediction, probability."""
+    return ReplaceableTable(spark, f"{run}/holdout_scores")
+
+
 def latest_run(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the newest completed training run, training one if none."""
     marker = _latest_marker(spark, tables_dir)
