@@ -136,10 +136,35 @@ def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str
 
 
 def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[str, str]) -> DataFrame:
-    """Rows of a SQL query run by the warehouse."""
+    """Rows of a SQL query run by the warehouse (one task; for small results
+    such as a pointer lookup, where Spark pushes filters into the query)."""
     return spark.read.format("jdbc").option("url", url).option("query", query).options(**properties).load()
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A warehouse table, read in `num_partitions` parallel range queries
+    over a numeric `partition_column` when one is given, so a large table
+    is not pulled through a single connection."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**properties)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    return reader.load()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """`df` with a broadcast hint when it holds at most `max_rows` rows.
 
