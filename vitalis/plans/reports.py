@@ -1,7 +1,9 @@
 """Runnable reports over a tables directory.
 
 Each function takes a session and the directory holding the Parquet
-tables and returns a lazy DataFrame; nothing runs until it is acted on.
+tables and returns a DataFrame. Steps the plan depends on (fitting the
+feature spec, materializing the long statistics) run when the function is
+called; everything else runs when the result is acted on.
 """
 
 from __future__ import annotations
