@@ -40,3 +40,22 @@ def test_feature_pivot_reuses_the_statistics_partitioning(spark, sf001):
     plan = _plan(features.pivot_stats(stats, spec))
     # One exchange for the statistics (key, code) and one for the pivot (key).
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_scoring_adds_no_shuffle_beyond_the_features(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from vitalis.ml.scoring import score_readings
+    from vitalis.ml.selection import Candidate, select_model
+    from vitalis.ml.training import training_frame
+    from vitalis.operators.features import features_internal
+
+    frame, spec = training_frame(read_table(spark, sf001, "vitals_history"))
+    _, model = select_model(frame.where(~F.col("holdout")), (Candidate("logistic_regression", {"regParam": 0.1}),), 2, 1)
+    inbound = read_table(spark, sf001, "vitals_inbound")
+    features_plan = _plan(features_internal(inbound, spec, with_label=False))
+    scoring_plan = _plan(score_readings(model, spec, inbound, "m"))
+    assert "BatchEvalPython" not in scoring_plan and "ArrowEvalPython" not in scoring_plan
+    assert "CartesianProduct" not in scoring_plan
+    assert scoring_plan.count("Exchange") == features_plan.count("Exchange")
+    frame.unpersist()
