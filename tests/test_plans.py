@@ -59,3 +59,10 @@ def test_scoring_adds_no_shuffle_beyond_the_features(spark, sf001):
     assert "CartesianProduct" not in scoring_plan
     assert scoring_plan.count("Exchange") == features_plan.count("Exchange")
     frame.unpersist()
+
+
+def test_broadcast_respects_the_byte_bound(spark):
+    wide = spark.range(100).selectExpr("id", "repeat('x', 1000) AS pad")
+    assert "broadcast" in broadcast_if_small(wide, 1000)._jdf.queryExecution().analyzed().toString().lower()
+    over = broadcast_if_small(wide, 1000, max_bytes=50_000)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in over
