@@ -123,3 +123,17 @@ def test_new_readings_laws(spark, sf001):
     assert target.read().count() == before + expect_new
     assert io.append_export_to_readings(spark, target, lines, quarantine).count() == 0
     assert target.read().count() == before + expect_new
+
+
+def test_readings_append_layers_new_rows_beside_the_given_table(spark, sf001):
+    from vitalis.sources.csv_export import parse_export
+
+    history = read_table(spark, sf001, "vitals_history")
+    rows, _ = parse_export(read_table(spark, sf001, "vitals_export"))
+    keys = list(ingest.READING_KEY)
+    arrivals = rows.select(*keys).distinct()
+    cond = [arrivals[c].eqNullSafe(history[c]) for c in keys]
+    new = arrivals.join(history.select(*keys), cond, "left_anti").count()
+    out = io.readings_append(spark, sf001)
+    assert out.columns == READINGS_COLUMNS
+    assert out.count() == history.count() + new
