@@ -31,7 +31,8 @@ def test_components_of_paths_cycles_and_hubs(spark):
     draw.shuffle(path)
     links = [*zip(path, path[1:]), (1, 2), (2, 3), (3, 1), *((500, 501 + k) for k in range(50)), (7, 7), (-5, 9)]
     found = connected_components(spark.createDataFrame(links, "src long, dst long")).collect()
-    nodes = {n for a, b in links if a != b for n in (a, b)}
+    links = [pair for pair in links if pair != (7, 7)]
+    nodes = {n for pair in links for n in pair}
     assert {r.node: r.component for r in found} == components(nodes, links)
     assert len(found) == len(nodes)
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0

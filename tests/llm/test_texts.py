@@ -158,8 +158,8 @@ def test_next_row_in_descending_order(spark):
     found = {r.doc_id: r.after for r in with_next(rows, "text", "doc_id", "after").collect()}
     order = sorted(keys, reverse=True)
     assert found == {k: f"t{after}" for k, after in zip(order, order[1:] + order[:1])}
-    one = with_next(rows.limit(1), "text", "doc_id", "after").first()
-    assert one.after == one.text
+    one = spark.createDataFrame([(4, "only")], rows.schema)
+    assert with_next(one, "text", "doc_id", "after").first().after == "only"
     assert with_next(rows.limit(0), "text", "doc_id", "after").count() == 0
     odd = odd_documents(spark)
     assert with_next(odd, "text", "doc_id", "after").count() == odd.count()

@@ -25,10 +25,13 @@ class Node:
     @property
     def children(self) -> list[Node]:
         if self._children is None:
-            reach = 2.0
-            while reach >= self.radius:
-                reach /= 2
-            self._children = cover(self.points, self.members, reach) if self.radius > 0 else [self]
+            if self.radius > 0:
+                reach = 2.0
+                while reach >= self.radius:
+                    reach /= 2
+                self._children = cover(self.points, self.members, reach)
+            else:
+                self._children = [self]
             self.centres = np.array([c.members[0] for c in self._children])
             self.radii = np.array([c.radius for c in self._children])
             self.sizes = np.array([len(c.members) for c in self._children])

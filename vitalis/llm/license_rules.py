@@ -81,13 +81,13 @@ def known_sentences(spark: SparkSession) -> Column:
 
 def sentence_ids(text: Column, known: Column) -> Column:
     """Identifiers of the text's known sentences, in order. A sentence may run
-    over several lines; a line that is a known sentence counts as one too."""
-    lines = F.transform(
+    over several lines; where it isn't known, each of its lines may be."""
+    look_up = lambda s: known[normalized(s)]
+    found = F.transform(
         F.split(text, SENTENCE_END),
-        lambda s: F.when(s.contains("\n"), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s)),
+        lambda s: F.when(s.contains("\n") & look_up(s).isNull(), F.transform(F.split(s, "\n"), look_up)).otherwise(F.array(look_up(s))),
     )
-    found = F.transform(F.flatten(lines), lambda s: known[normalized(s)])
-    return F.coalesce(F.filter(found, lambda s: s.isNotNull()), F.array().cast("array<string>"))
+    return F.coalesce(F.filter(F.flatten(found), lambda s: s.isNotNull()), F.array().cast("array<string>"))
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
