@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from vitalis.sources import csv_export
 from vitalis.sources.tables import read_table
 
@@ -170,3 +172,11 @@ def test_text_fields_round_trip_through_csv(spark, rows):
     want = [(i + 2, *(expect(v) for v in row)) for i, row in enumerate(rows)]
     assert bad.count() == 0
     assert got == want
+
+
+def test_quotes_inside_plain_fields_and_very_long_quoted_fields(spark):
+    lines = ['1,F,5 ft 10" tall', '"' + '""' * 100_000 + '",x', ',"a,b",,', '"open,x']
+    rows = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "k int, line string")
+    fields = {r.k: r.f for r in rows.select("k", csv_export.split_fields(F.col("line")).alias("f")).collect()}
+    assert fields[0] == ["1", "F", '5 ft 10" tall'] and [len(f) for f in fields[1]] == [200_002, 1]
+    assert fields[2] == ["", '"a,b"', "", ""] and fields[3] == ['"open', "x"]

@@ -219,3 +219,11 @@ def test_features_match_brute_force(spark, sf001, odd):
         for g, w in zip(got, want):
             assert g[:4] == w[:4]
             assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(g[4:], w[4:]))
+
+
+def test_feature_matrix_can_be_stored(spark, sf0001, scratch):
+    """`HR` and `hr` are two codes, and Spark stores no two such column names."""
+    matrix = features.patient_features(spark.read.parquet(f"{sf0001}/vitals_history.parquet"))
+    assert "OBS_MAX_HR" in matrix.columns and "OBS_MAX_hr_2" in matrix.columns
+    matrix.write.parquet(f"{scratch}/matrix")
+    assert spark.read.parquet(f"{scratch}/matrix").columns == matrix.columns

@@ -1,34 +1,25 @@
-"""Physical-plan checks: size-checked broadcasts and shuffle shape."""
+"""Physical-plan checks: joins and shuffle shape."""
 
 from __future__ import annotations
 
 from vitalis.operators import quality
 from vitalis.sources import csv_export
 from vitalis.sources.tables import read_table
-from vitalis.sources.warehouse import broadcast_if_small
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_only_within_the_bound(spark):
-    small = spark.range(10)
-    assert "ResolvedHint" in small.hint("broadcast")._jdf.queryExecution().analyzed().toString()
-    hinted = broadcast_if_small(small, 10)._jdf.queryExecution().analyzed().toString()
-    plain = broadcast_if_small(small, 9)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
-
-
-def test_export_headers_are_broadcast_to_the_lines(spark, sf001):
+def test_export_headers_join_by_file_name(spark, sf001):
     rows, _ = csv_export.parse_export(read_table(spark, sf001, "vitals_export"))
     plan = _plan(rows)
-    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_duplicate_report_filters_by_broadcast_hashes(spark, sf001):
+def test_duplicate_report_filters_by_hashes(spark, sf001):
     plan = _plan(quality.duplicate_readings(read_table(spark, sf001, "vitals_history")))
-    assert "xxhash64" in plan and "BroadcastHashJoin" in plan
+    assert "xxhash64" in plan and "LeftSemi" in plan
 
 
 def test_feature_pivot_reuses_the_statistics_partitioning(spark, sf001):
@@ -59,10 +50,3 @@ def test_scoring_adds_no_shuffle_beyond_the_features(spark, sf001):
     assert "CartesianProduct" not in scoring_plan
     assert scoring_plan.count("Exchange") == features_plan.count("Exchange")
     frame.unpersist()
-
-
-def test_broadcast_respects_the_byte_bound(spark):
-    wide = spark.range(100).selectExpr("id", "repeat('x', 1000) AS pad")
-    assert "broadcast" in broadcast_if_small(wide, 1000)._jdf.queryExecution().analyzed().toString().lower()
-    over = broadcast_if_small(wide, 1000, max_bytes=50_000)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in over

@@ -17,17 +17,12 @@ from pyspark.sql import functions as F
 from vitalis.operators.cohorts import holdout_flag
 from vitalis.operators.features import FeatureSpec, feature_array
 
-# Upper bound on distinct genders the one-hot encoding accepts.
-MAX_GENDERS = 1000
-
 
 def with_genders(spec: FeatureSpec, features: DataFrame) -> FeatureSpec:
     """The spec with the distinct (filled) genders of `features`, in
     code-point order, as its one-hot vocabulary."""
     g = spec.roles.gender
-    rows = features.select(g).distinct().limit(MAX_GENDERS + 1).collect()
-    if len(rows) > MAX_GENDERS:
-        raise ValueError(f"more than {MAX_GENDERS} distinct genders; not a categorical column")
+    rows = features.select(g).distinct().collect()
     return replace(spec, genders=sorted(r[0] for r in rows))
 
 

@@ -12,7 +12,6 @@ read once per aggregate with pruned columns.
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -34,8 +33,10 @@ from vitalis.sources.csv_files import write_csv_snapshot
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
 from vitalis.workspace import remove_scratch
 
-# Feature rows per cached training partition (each row is one small vector).
-ROWS_PER_TRAINING_PARTITION = 200_000
+# Partitions of the cached training rows. Iterative learners run one job per
+# iteration over each, and random forests sample by partition, so a fixed
+# number gives the same model on any cluster; raise the setting with the data.
+PARTITIONS_CONF, TRAINING_PARTITIONS = "vitalis.training.partitions", 2
 DISPLAY_PREFIX = "Readmission classifier"
 DESCRIPTION = "Scores the chance of readmission within 30 days of discharge"
 
@@ -71,7 +72,9 @@ class TrainedModel:
 
 
 def training_frame(
-    readings: DataFrame, fill_unknown_labels: bool = False, scratch: list[str] | None = None
+    readings: DataFrame,
+    fill_unknown_labels: bool = False,
+    scratch: list[str] | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
     """Model-ready rows (key, label, features, holdout) and the spec.
 
@@ -85,14 +88,10 @@ def training_frame(
     feats, spec = labelled_feature_rows(source, scratch=scratch)
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     spec = with_genders(spec, feats)
-    # Iterative learners run one job per iteration over every partition, so
-    # the cached rows get a partition count sized to their number (narrow
-    # coalesce, no shuffle) instead of the shuffle's default.
-    parts = max(1, math.ceil(feats.count() / ROWS_PER_TRAINING_PARTITION))
-    frame = model_frame(feats, spec)
-    if parts < frame.rdd.getNumPartitions():
-        frame = frame.coalesce(parts)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    roles = spec.roles
+    partitions = int(readings.sparkSession.conf.get(PARTITIONS_CONF, str(TRAINING_PARTITIONS)))
+    placed = feats.repartition(partitions, roles.key).sortWithinPartitions(roles.key, roles.label, roles.age, roles.gender)
+    frame = model_frame(placed, spec).persist(StorageLevel.MEMORY_AND_DISK)
     frame.count()
     feats.unpersist()
     return frame, spec

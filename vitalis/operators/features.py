@@ -38,9 +38,6 @@ STAT_ORDER = ("MAX", "MEAN", "MIN", "std")
 STAT_COLUMNS = {"MAX": "OBS_MAX", "MEAN": "OBS_MEAN", "MIN": "OBS_MIN", "std": "OBS_std"}
 # Feature columns whose name contains this text are left out (label-leak guard).
 DEFAULT_EXCLUDE = "READ"
-# Upper bound on distinct codes a spec may hold; the model's width is four
-# times the code count, so more than this is a data problem, not a feature set.
-MAX_SPEC_CODES = 5000
 
 
 def observation_stats(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -150,17 +147,15 @@ def fit_feature_spec(
     readings: DataFrame,
     roles: Roles = DEFAULT_ROLES,
     exclude: str = DEFAULT_EXCLUDE,
-    max_codes: int = MAX_SPEC_CODES,
     stats: DataFrame | None = None,
 ) -> FeatureSpec:
     """Decide the feature columns from training readings.
 
-    Only one row per code reaches the Spark driver, capped at `max_codes`.
+    Only one row per code reaches the Spark driver; each becomes up to four
+    columns of the model.
     """
     stats = stats if stats is not None else observation_stats(readings, roles)
-    cand = spec_candidates(stats, roles).limit(max_codes + 1).collect()
-    if len(cand) > max_codes:
-        raise ValueError(f"more than {max_codes} observation codes; refusing to build a feature spec that wide")
+    cand = spec_candidates(stats, roles).collect()
     return spec_from_candidates([(r[0], r[1]) for r in cand], roles, exclude)
 
 
@@ -283,8 +278,20 @@ def labelled_feature_rows(
 
 
 def public_names(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Rename positional feature columns to their readable names."""
-    mapping = dict(zip(spec.internal_names, spec.names))
+    """Rename positional feature columns to their readable names.
+
+    Spark can't store columns whose names differ only in case (`OBS_MAX_HR`,
+    `OBS_MAX_hr`), so of such names all but the first in code-point order get
+    a number: `OBS_MAX_hr_2`.
+    """
+    taken = {c.lower() for c in df.columns} | {n.lower() for n in spec.names}
+    used, mapping = set(), {}
+    for name, internal in sorted(zip(spec.names, spec.internal_names)):
+        public, k = name, 2
+        while public.lower() in used or (k > 2 and public.lower() in taken):
+            public, k = f"{name}_{k}", k + 1
+        used.add(public.lower())
+        mapping[internal] = public
     return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.columns import clean_value, count_where, is_usable_value, utc_month
 from vitalis.schema import DEFAULT_ROLES, LOADED_AT, MEASURED_AT, READINGS_COLUMNS, Roles
-from vitalis.sources.warehouse import broadcast_if_small
 
 # Quarantine reasons, in the order they are tested.
 QUARANTINE_REASONS = ("null_patient", "null_code", "null_value", "nan_value")
@@ -59,10 +58,6 @@ def _row_hash(df: DataFrame, cols: list[str]):
     return F.xxhash64(*parts)
 
 
-# Most repeated-row hashes broadcast to filter the table locally.
-MAX_BROADCAST_HASHES = 5_000_000
-
-
 def _repeated_candidates(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows whose hash over `cols` occurs more than once.
 
@@ -72,7 +67,7 @@ def _repeated_candidates(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     hashed = df.withColumn("_h", _row_hash(df, cols))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    return hashed.join(broadcast_if_small(repeated, MAX_BROADCAST_HASHES), "_h", "left_semi").drop("_h")
+    return hashed.join(repeated, "_h", "left_semi").drop("_h")
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ def _latest_marker(spark: SparkSession, tables_dir: str) -> ReplaceableTable:
     return ReplaceableTable(spark, job_dir(spark, "training", tables_tag(tables_dir), "latest_run"))
 
 
+def _files_read(table: DataFrame) -> str:
+    """Digest of the names, sizes and times of the files behind a table."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return table.select(F.to_json(file).alias("file")).distinct().agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("file"))), 256)).first()[0]
+
+
 def _seed_registry(spark: SparkSession, tables_dir: str, run: str) -> tuple[AppendOnlyTable, ReplaceableTable]:
     registry = AppendOnlyTable(spark, f"{run}/model_history")
     registry.append(read_table(spark, tables_dir, "model_history"))
@@ -48,13 +54,16 @@ def run_training(
     fill_unknown_labels: bool = False,
 ) -> tuple[TrainedModel, str]:
     """Train on the given (default: the tables') training readings in a new
-    run folder, and record the run as the newest for the tables.
+    run folder. Runs on the tables' own readings are recorded as the newest
+    for them, with the files they read.
 
     `fill_unknown_labels` keeps readings with an unknown outcome, read as 0,
     instead of dropping them."""
     run = run or new_run_dir(spark, "training", tables_tag(tables_dir))
     registry, pointer = _seed_registry(spark, tables_dir, run)
-    readings = readings if readings is not None else read_table(spark, tables_dir, "vitals_history")
+    own = readings is None
+    readings = read_table(spark, tables_dir, "vitals_history") if own else readings
+    source = _files_read(readings) if own else None
     trained = train_readmission_model(
         spark,
         readings,
@@ -67,7 +76,8 @@ def run_training(
     )
     ReplaceableTable(spark, f"{run}/leaderboard").replace(leaderboard_frame(spark, trained.leaderboard))
     ReplaceableTable(spark, f"{run}/summary").replace(trained.summary(spark))
-    _latest_marker(spark, tables_dir).replace(spark.createDataFrame([(run,)], "run string"))
+    if own and not fill_unknown_labels:
+        _latest_marker(spark, tables_dir).replace(spark.createDataFrame([(run, source)], "run string, source string"))
     return trained, run
 
 
@@ -77,10 +87,13 @@ def holdout_scores_table(spark: SparkSession, run: str) -> ReplaceableTable:
 
 
 def latest_run(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the newest completed training run, training one if none."""
+    """Folder of the newest training run on the tables' readings as they are
+    now; trains when there is none, or the readings' files have changed."""
     marker = _latest_marker(spark, tables_dir)
     if marker.exists():
-        return marker.read().first()["run"]
+        latest = marker.read().first().asDict()
+        if latest.get("source") == _files_read(read_table(spark, tables_dir, "vitals_history")):
+            return latest["run"]
     return run_training(spark, tables_dir)[1]
 
 

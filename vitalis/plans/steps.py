@@ -62,11 +62,8 @@ def drop_empty_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col(DEFAULT_ROLES.key).isNotNull() & F.col(DEFAULT_ROLES.code).isNotNull())
         .select(DEFAULT_ROLES.code)
         .distinct()
-        .limit(features.MAX_SPEC_CODES + 1)
         .collect()
     )
-    if len(codes) > features.MAX_SPEC_CODES:
-        raise ValueError(f"more than {features.MAX_SPEC_CODES} observation codes")
     dropped = [
         FeatureColumn(s, c) for s in STAT_ORDER for c in sorted(r[0] for r in codes) if FeatureColumn(s, c) not in kept
     ]

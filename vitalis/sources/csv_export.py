@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalis.sources.warehouse import broadcast_if_small
 
 # Field texts read as missing.
 MISSING_TOKENS = ("NA", "N/A", "NaN", "NULL", "null", "nan", "#N/A", "n/a", "None", "<NA>", "-NaN", "")
@@ -32,14 +31,13 @@ EXPORT_COLUMNS = (
     ("DAYS_SINCE_DISCHARGE", "int"),
 )
 
-# One field after a comma: a quoted field (quotes doubled inside, written as
-# an unrolled loop so long notes do not backtrack) or plain text.
-_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,"]*)'
+# One field after a comma: a quoted field (quotes doubled inside; possessive, so
+# long notes neither backtrack nor fill the stack) or plain text, which may
+# hold quotes, as in `5 ft 10" tall`.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Most files a job expects before it stops broadcasting the header table.
-MAX_BROADCAST_FILES = 100_000
 
 
 def clean_line(line: Column) -> Column:
@@ -103,11 +101,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'blank', 'bad_width' (field count differs from the header's or quoting
     is broken), 'no_header' or 'ok'.
 
-    The header table has one small row per file; it is broadcast when the
-    file count is checked to be modest, else joined by a shuffle.
+    The header table has one small row per file; the planner chooses how to
+    join it.
     """
     body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line", clean_line(F.col("line")).alias("_text"))
-    hdr = broadcast_if_small(headers(lines), MAX_BROADCAST_FILES)
+    hdr = headers(lines)
     with_fields = body.join(hdr, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
     text, fields = F.col("_text"), F.col("_fields")
     status = (

@@ -163,25 +163,3 @@ def read_jdbc_table(
             .option("numPartitions", num_partitions)
         )
     return reader.load()
-
-
-# Largest serialized size a side may have to be broadcast.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """`df` with a broadcast hint when it holds at most `max_rows` rows and
-    at most `max_bytes` of data (each row measured as its JSON text).
-
-    One job over at most `max_rows + 1` rows proves both bounds. Larger
-    inputs are left to the planner (sort-merge join, with AQE free to switch
-    at runtime).
-    """
-    probe = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).alias("size"),
-    )
-    row = probe.first()
-    if row["rows"] <= max_rows and (row["size"] or 0) <= max_bytes:
-        return F.broadcast(df)
-    return df
