@@ -9,13 +9,15 @@ from vitalis.llm.components import join_classes
 #: Above the rounding error of a distance between nearly equal unit vectors.
 SLACK = 1e-6
 BATCH = 256
+#: So few members are compared one by one sooner than as a node.
+FEW = 8
 
 
 class Node:
     """Members within `radius` of a centre that is one of them.
 
-    Children cover the members with balls of half the radius or less, and the
-    centre is again the centre of the first child. They are made when a
+    Children cover the members with smaller balls, of the next radius in a
+    series that halves, and the centre is again the centre of a child. They are made when a
     traversal first needs them."""
 
     def __init__(self, points: np.ndarray, members: np.ndarray, radius: float):
@@ -39,20 +41,21 @@ class Node:
         return self._children
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cosines and Euclidean distances between unit vectors."""
-    cosines = a @ b.T
-    return cosines, np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosines))
+def distance(cosine: np.ndarray) -> np.ndarray:
+    """Euclidean distance between unit vectors."""
+    return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosine))
 
 
 def cover(points: np.ndarray, members: np.ndarray, reach: float) -> list[Node]:
     """Nodes whose centres lie further than `reach` apart and hold every
-    member within `reach` of a centre; the first member is a centre."""
+    member within `reach` of a centre; the first member is a centre. Members of
+    nodes with only a FEW are nodes of their own. Wide nodes come first, so that
+    the blocks of a comparison hold nodes of similar radius."""
     nodes = []
     while len(members):
-        _, apart = distances(points[members], points[members[:BATCH]])
-        apart[np.arange(apart.shape[1]), np.arange(apart.shape[1])] = 0.0
-        near = apart <= reach
+        cosines = points[members] @ points[members[:BATCH]].T
+        cosines[np.arange(cosines.shape[1]), np.arange(cosines.shape[1])] = 1.0
+        near = cosines >= 1.0 - reach * reach / 2
         centres: list[int] = []
         for k in range(near.shape[1]):
             if not near[k, centres].any():
@@ -64,9 +67,13 @@ def cover(points: np.ndarray, members: np.ndarray, reach: float) -> list[Node]:
         for c, k in enumerate(centres):
             own = order[starts[c] : starts[c + 1]]
             own = np.concatenate([[k], own[own != k]])
-            nodes.append(Node(points, members[own], float(apart[own, k].max())))
+            radius = float(distance(cosines[own, k].min()))
+            if radius > 0 and len(own) <= FEW:
+                nodes += [Node(points, members[[one]], 0.0) for one in own]
+            else:
+                nodes.append(Node(points, members[own], radius))
         members = members[owner < 0]
-    return nodes
+    return sorted(nodes, key=lambda node: -node.radius)
 
 
 class Links:
@@ -79,9 +86,8 @@ class Links:
         self.labels = np.arange(len(points))
 
     def tree(self, members: np.ndarray) -> Node:
-        _, apart = distances(self.points[members], self.points[members[:1]])
-        apart[0] = 0.0
-        return Node(self.points, members, float(apart.max()))
+        others = self.points[members[1:]] @ self.points[members[0]]
+        return Node(self.points, members, float(distance(others.min(initial=1.0))))
 
     def add_within(self, root: Node) -> None:
         """Link the close pairs inside one tree."""
@@ -111,19 +117,23 @@ class Links:
             a_weights = np.add.reduceat(self.weights[a.below], np.cumsum(a.sizes) - a.sizes)
             gained_a = np.zeros(len(a_children), np.int64)
             for start in range(0, len(a_children), BATCH):
-                rows = slice(start, start + BATCH)
-                cosines, apart = distances(self.points[a.centres[rows]], self.points[b.centres])
-                spread = a.radii[rows, None] + b.radii[None, :]
-                whole = np.where(spread == 0, cosines >= self.threshold, apart + spread <= self.reach - SLACK)
-                partly = (spread > 0) & ~whole & (apart - spread <= self.reach + SLACK)
+                # Pairs of a node with itself are looked at once: only later columns.
+                first = start if a is b else 0
+                radii = a.radii[start : start + BATCH]
+                cosines = self.points[a.centres[start : start + BATCH]] @ self.points[b.centres[first:]].T
+                furthest = np.minimum(self.reach + radii.max() + b.radii[first:] + SLACK, 2.0)
+                x, y = np.nonzero(cosines >= 1.0 - furthest * furthest / 2)
                 if a is b:
-                    later = np.arange(len(b_children))[None, :] > np.arange(start, start + len(cosines))[:, None]
-                    whole, partly = whole & later, partly & later
-                x, y = np.nonzero(whole)
-                np.add.at(gained_a, x + start, b_weights[y])
-                np.add.at(gained_b, y, a_weights[x + start])
-                join_classes(self.labels, a.centres[x + start], b.centres[y])
-                stack += [(a_children[i + start], b_children[j]) for i, j in zip(*np.nonzero(partly))]
+                    x, y = x[y > x], y[y > x]
+                cosine, x, y = cosines[x, y], x + start, y + first
+                spread, apart = a.radii[x] + b.radii[y], distance(cosine)
+                whole = np.where(spread == 0, cosine >= self.threshold, apart + spread <= self.reach - SLACK)
+                partly = (spread > 0) & ~whole & (apart - spread <= self.reach + SLACK)
+                stack += [(a_children[i], b_children[j]) for i, j in zip(x[partly], y[partly])]
+                x, y = x[whole], y[whole]
+                np.add.at(gained_a, x, b_weights[y])
+                np.add.at(gained_b, y, a_weights[x])
+                join_classes(self.labels, a.centres[x], b.centres[y])
             self._credit(a, gained_a)
             self._credit(b, gained_b)
 
