@@ -82,8 +82,8 @@ def test_codes_differing_in_case_or_holding_dots_stay_separate(spark):
     rows = [(1, 50, "F", "a.b", 1.0, 0), (1, 50, "F", "hr", 2.0, 0), (1, 50, "F", "HR", 3.0, 0)]
     out = features.patient_features(readings(spark, rows))
     names = out.columns[4:]
-    assert names == ["OBS_MAX_HR", "OBS_MAX_a.b", "OBS_MAX_hr", "OBS_MEAN_HR", "OBS_MEAN_a.b", "OBS_MEAN_hr",
-                     "OBS_MIN_HR", "OBS_MIN_a.b", "OBS_MIN_hr"]
+    assert names == ["OBS_MAX_HR", "OBS_MAX_a.b", "OBS_MAX_hr_2", "OBS_MEAN_HR", "OBS_MEAN_a.b", "OBS_MEAN_hr_2",
+                     "OBS_MIN_HR", "OBS_MIN_a.b", "OBS_MIN_hr_2"]
     row = out.collect()[0]
     assert list(row)[4:] == [3.0, 1.0, 2.0, 3.0, 1.0, 2.0, 3.0, 1.0, 2.0]
 
