@@ -17,7 +17,8 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 #: What a worker remembers: words with their ids, and pairs of pieces. A full
 #: store starts anew, so neither memory nor results depend on the corpus.
-KNOWN_WORDS = KNOWN_PAIRS = 1 << 19
+KNOWN_WORDS = 1 << 17
+KNOWN_PAIRS = 1 << 19
 LONG_WORD = 64
 
 NORMAL, UNUSED, USER_DEFINED, BYTE = 1, 5, 4, 6
@@ -60,13 +61,16 @@ class PieceEncoder:
     def merged(self, text: str) -> list[str]:
         """The definition of the encoding: merge the best-scored neighbours,
         the leftmost of equals, until none can be. For short texts."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            k = min(pairs)[1]
+        parts, none = list(text), float("-inf")
+        score = lambda k: self.scores.get(parts[k] + parts[k + 1], none)
+        pairs = [score(k) for k in range(len(parts) - 1)]
+        while pairs and (best := max(pairs)) > none:
+            k = pairs.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del pairs[k]
+            for changed in range(max(k - 1, 0), min(k + 1, len(pairs))):
+                pairs[changed] = score(changed)
+        return parts
 
     def may_follow(self, last: int, piece: int) -> bool:
         """Whether the two pieces side by side stay as they are."""
@@ -85,8 +89,13 @@ class PieceEncoder:
         for end, (piece, size) in self.automaton.iter(run):
             end += 1
             if last[end] < 0:
-                before = last[end - size]
-                if end == size or follows.get(before * width + piece) or self.may_follow(before, piece):
+                fits = end == size
+                if not fits:
+                    before = last[end - size]
+                    fits = follows.get(before * width + piece)
+                    if fits is None:
+                        fits = self.may_follow(before, piece)
+                if fits:
                     last[end], sizes[end] = piece, size
         ids, end = [], len(run)
         while end:
