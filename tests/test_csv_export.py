@@ -180,3 +180,17 @@ def test_quotes_inside_plain_fields_and_very_long_quoted_fields(spark):
     fields = {r.k: r.f for r in rows.select("k", csv_export.split_fields(F.col("line")).alias("f")).collect()}
     assert fields[0] == ["1", "F", '5 ft 10" tall'] and [len(f) for f in fields[1]] == [200_002, 1]
     assert fields[2] == ["", '"a,b"', "", ""] and fields[3] == ['"open', "x"]
+
+
+def test_quarantine_report_lists_every_line_that_the_audit_counts(spark, sf001):
+    # Made-up export lines: one short, two long, one blank, and a file without a header.
+    lines = spark.createDataFrame(
+        [("a", 1, "PATIENT_NUM,AGE"), ("a", 2, "1"), ("a", 3, "1,2,3"), ("a", 4, "1,2"), ("a", 5, ""), ("a", 6, "1,2,3"), ("b", 2, "1")],
+        "file_name string, line_no int, line string",
+    )
+    got = sorted(tuple(r) for r in csv_export.quarantine_report(lines).collect())
+    assert got == [("a", "too_few_fields", 2, 1, [2]), ("a", "too_many_fields", 2, 2, [3, 6]), ("b", "too_many_fields", 0, 1, [2])]
+    export = read_table(spark, sf001, "vitals_export")
+    counted = {r["file_name"]: r["n_bad_width"] for r in csv_export.export_file_audit(export).collect() if r["n_bad_width"]}
+    reported = csv_export.quarantine_report(export).groupBy("file_name").sum("n_lines").collect()
+    assert {r[0]: r[1] for r in reported} == counted

@@ -227,3 +227,36 @@ def test_feature_matrix_can_be_stored(spark, sf0001, scratch):
     assert "OBS_MAX_HR" in matrix.columns and "OBS_MAX_hr_2" in matrix.columns
     matrix.write.parquet(f"{scratch}/matrix")
     assert spark.read.parquet(f"{scratch}/matrix").columns == matrix.columns
+
+
+def test_matrix_as_of_a_time_ignores_later_readings(spark):
+    import os
+    import tempfile
+    from datetime import datetime, timezone
+
+    from vitalis.plans.models import feature_matrix_as_of
+
+    columns = ["PATIENT_NUM", "AGE", "GENDER_NAME", "OBSERVATION_CODE", "OBSV_VALUE_NUMERIC", "READMISSION_FLG", "MEASURED_AT"]
+    early, cut, late = (datetime(2025, month, 1, tzinfo=timezone.utc) for month in (1, 6, 7))
+    # Made-up readings: a missing age, an excluded code, and later ones of each kind.
+    before = [
+        (1, None, "F", "HR", 60.0, 1, early), (1, None, "F", "HR", 80.0, 1, early), (2, 40, None, "TEMP", 37.0, 0, early),
+        (3, 30, "M", "READ", 1.0, 0, early), (4, 20, "M", "HR", None, 0, early), (5, 20, "M", "HR", 50.0, None, early),
+    ]
+    after = [(1, 70, "M", "HR", 200.0, 0, cut), (6, 20, "M", "SPO2", 90.0, 1, late), (1, 70, "F", "HR", 1.0, 1, None)]
+
+    def matrix(rows):
+        folder = tempfile.mkdtemp(prefix="vitalis-as-of-")
+        readings(spark, rows, columns).write.parquet(os.path.join(folder, "vitals_history.parquet"))
+        return sorted(tuple(r) for r in feature_matrix_as_of(spark, folder, cut).collect())
+
+    # Maximum and mean, then minimum, of HR and TEMP, then the deviation of HR.
+    want = [
+        (1, 1, 0, "F", [80.0, 0.0, 70.0, 0.0, 60.0, 0.0, 200.0**0.5]),
+        (2, 0, 40, "0", [0.0, 37.0, 0.0, 37.0, 0.0, 37.0, 0.0]),
+        (3, 0, 30, "M", [0.0] * 7),
+    ]
+    got = matrix(before)
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    assert all(abs(a - b) < 1e-9 for g, w in zip(got, want) for a, b in zip(g[4], w[4], strict=True))
+    assert matrix(before + after) == got

@@ -50,3 +50,15 @@ def test_scoring_adds_no_shuffle_beyond_the_features(spark, sf001):
     assert "CartesianProduct" not in scoring_plan
     assert scoring_plan.count("Exchange") == features_plan.count("Exchange")
     frame.unpersist()
+
+
+def test_few_arrivals_are_matched_before_the_target_is_shuffled(spark, sf001, tmp_path):
+    from tests.helpers import readings
+    from vitalis.operators.ingest import new_readings
+
+    target = read_table(spark, sf001, "vitals_history")
+    readings(spark, [(1, 50, "F", "HR", 70.0, 1)]).write.parquet(f"{tmp_path}/arrivals")
+    plan = _plan(new_readings(target, spark.read.parquet(f"{tmp_path}/arrivals"), ["LOADED_AT"]))
+    target_scan = plan.index("vitals_history.parquet")
+    above_target = [line for line in plan[:target_scan].splitlines() if "Join" in line or "Exchange" in line]
+    assert "BroadcastHashJoin" in above_target[-1] and "LeftSemi" in above_target[-1]

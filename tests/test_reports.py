@@ -30,6 +30,8 @@ CASES = [
     (reports.latest_prediction_per_patient, sql.LATEST_PREDICTION_PER_PATIENT_SQL),
     (reports.score_distribution, sql.SCORE_DISTRIBUTION_SQL),
     (reports.prediction_outcome_eval, sql.PREDICTION_OUTCOME_EVAL_SQL),
+    (reports.score_calibration, sql.SCORE_CALIBRATION_SQL),
+    (reports.readmission_by_condition, sql.READMISSION_BY_CONDITION_SQL),
 ]
 
 

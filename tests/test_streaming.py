@@ -99,3 +99,16 @@ def test_retrain_stream_fires_only_for_labelled_arrivals(spark):
     out = spark.read.parquet(outcomes).collect()
     assert [(r["batch_id"], r["MODEL_ID"]) for r in out] == [(0, retrain.batch_model_id(ckpt, 0))]
     assert retrain.batch_model_id(ckpt, 0) != retrain.batch_model_id(ckpt, 1)
+
+
+def test_a_batch_still_being_written_is_not_compacted(spark):
+    root = tempfile.mkdtemp(prefix="vitalis-stream-")
+    table = os.path.join(root, "stats")
+    columns = "PATIENT_NUM bigint, OBSERVATION_CODE string, n_values bigint, OBS_MIN double, OBS_MAX double, OBS_MEAN double, OBS_std double"
+    one = lambda n: spark.createDataFrame([(1, "HR", n, 60.0, 60.0 + n, 60.0, 1.0)], columns)
+    one(1).write.parquet(f"{table}/batch_id=0")
+    one(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch_id=1")
+    stats_stream.compact_stats(spark, table)
+    assert [r["n_values"] for r in stats_stream.current_stats(spark, table).collect()] == [1]
+    one(3).write.mode("overwrite").parquet(f"{table}/batch_id=1")
+    assert [r["n_values"] for r in stats_stream.current_stats(spark, table).collect()] == [3]

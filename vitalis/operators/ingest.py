@@ -47,10 +47,15 @@ def first_arrival_per_reading(arrivals: DataFrame, order: list[str]) -> DataFram
 
 def new_readings(target: DataFrame, arrivals: DataFrame, order: list[str], loaded_at: datetime | None = None) -> DataFrame:
     """Arrivals whose reading key is in neither the target nor an earlier
-    arrival, in the target's layout."""
+    arrival, in the target's layout.
+
+    The target is first cut down to the readings that arrive again. Few
+    arrivals are broadcast for that, so the target is scanned where it lies
+    and only its matches are shuffled."""
     loaded_at = loaded_at or datetime.now(timezone.utc)
     firsts = first_arrival_per_reading(arrivals, order)
     existing = target.select(*[F.col(c).alias(f"_t_{c}") for c in READING_KEY])
     cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in READING_KEY]
-    fresh = firsts.join(existing, cond, "left_anti")
+    again = existing.join(arrivals.select(*READING_KEY), cond, "left_semi")
+    fresh = firsts.join(again, cond, "left_anti")
     return to_readings_layout(fresh, loaded_at)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions.columns import count_where, safe_ratio
 from vitalis.operators.quality import approx_quantiles
+from vitalis.schema import LOADED_AT
 
 SCORE_COLUMNS = ["PATIENT_NUM", "MODEL_ID", "SCORED_AT", "prediction", "probability"]
 # Deciles reported per model.
@@ -72,11 +73,12 @@ def approx_score_quantiles(scores: DataFrame) -> DataFrame:
 
 
 def agreed_outcomes(readings: DataFrame, key: str = "PATIENT_NUM", label: str = "READMISSION_FLG") -> DataFrame:
-    """Patients whose non-null outcomes all agree, with that outcome."""
+    """Patients whose non-null outcomes all agree, with that outcome and the
+    time when it first arrived."""
     agg = readings.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(
-        F.min(label).alias("_lo"), F.max(label).alias("outcome")
+        F.min(label).alias("_lo"), F.max(label).alias("outcome"), F.min(LOADED_AT).alias("arrived_at")
     )
-    return agg.where(F.col("_lo") == F.col("outcome")).select(key, "outcome")
+    return agg.where(F.col("_lo") == F.col("outcome")).select(key, "outcome", "arrived_at")
 
 
 def confusion_metrics(df: DataFrame, label: str, prediction: str, group: list[str] | None = None) -> DataFrame:
@@ -118,3 +120,43 @@ def prediction_outcome_eval(scores: DataFrame, readings: DataFrame) -> DataFrame
     )
     joined = latest.join(agreed_outcomes(readings), "PATIENT_NUM", "inner")
     return confusion_metrics(joined, "outcome", "prediction", ["MODEL_ID"])
+
+
+def score_calibration(scores: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per model and tenth of probability: the mean predicted probability
+    beside the share of patients who were readmitted.
+
+    Only what a model said before the outcome was known counts, and of that
+    each patient's latest score (the greatest on a tie). Patients without an
+    agreed outcome are left out.
+    """
+    valid = scores.where(F.col("probability").between(0, 1)).select("PATIENT_NUM", "MODEL_ID", "SCORED_AT", "probability")
+    known = valid.join(agreed_outcomes(readings), "PATIENT_NUM").where(F.col("SCORED_AT") < F.col("arrived_at"))
+    latest = known.groupBy("PATIENT_NUM", "MODEL_ID").agg(
+        F.max(F.struct("SCORED_AT", "probability")).alias("_last"), F.max("outcome").alias("outcome")
+    )
+    p = F.col("_last.probability")
+    readmitted = count_where(F.col("outcome") == 1)
+    return latest.groupBy("MODEL_ID", F.least(F.floor(p * 10), F.lit(9)).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.avg(p).alias("mean_probability"),
+        readmitted.alias("n_readmitted"),
+        (readmitted / F.count(F.lit(1))).alias("observed_rate"),
+    )
+
+
+def readmission_by_condition(readings: DataFrame) -> DataFrame:
+    """The readmission rate of the patients with each diagnosed condition.
+
+    Notes after a semicolon, case and surrounding spaces don't tell conditions
+    apart. A patient counts once in each of their conditions, and not at all
+    without an agreed outcome.
+    """
+    condition = F.lower(F.trim(F.substring_index("CONDITION", ";", 1)))
+    diagnosed = readings.select("PATIENT_NUM", condition.alias("condition")).where("condition <> ''").distinct()
+    readmitted = count_where(F.col("outcome") == 1)
+    return diagnosed.join(agreed_outcomes(readings), "PATIENT_NUM").groupBy("condition").agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        readmitted.alias("n_readmitted"),
+        (readmitted / F.count(F.lit(1))).alias("readmission_rate"),
+    )

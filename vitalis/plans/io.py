@@ -92,6 +92,11 @@ def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_export.export_file_audit(_export_lines(spark, tables_dir))
 
 
+def ingest_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export lines that ingest sets aside, by file and reason."""
+    return csv_export.quarantine_report(_export_lines(spark, tables_dir))
+
+
 def append_export_to_readings(
     spark: SparkSession, target: AppendOnlyTable, lines: DataFrame, quarantine: ReplaceableTable
 ) -> DataFrame:

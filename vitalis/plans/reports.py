@@ -158,3 +158,13 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_outcome_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earlier predictions checked against outcomes recorded since, per model."""
     return predictions.prediction_outcome_eval(_scores(spark, tables_dir), _inbound(spark, tables_dir))
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted probabilities beside the readmission rates observed later."""
+    return predictions.score_calibration(_scores(spark, tables_dir), _inbound(spark, tables_dir))
+
+
+def readmission_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readmission rate of the training patients per diagnosed condition."""
+    return predictions.readmission_by_condition(_history(spark, tables_dir))

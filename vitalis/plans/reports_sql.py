@@ -236,3 +236,29 @@ FROM vitals_history
 WHERE PATIENT_NUM IS NULL OR OBSERVATION_CODE IS NULL OR OBSV_VALUE_NUMERIC IS NULL
    OR isnan(OBSV_VALUE_NUMERIC)
 """
+
+# Patients whose recorded outcomes agree; `{}` is the readings table.
+_AGREED = """
+SELECT PATIENT_NUM, max(READMISSION_FLG) AS outcome, min(LOADED_AT) AS arrived_at
+FROM {} WHERE PATIENT_NUM IS NOT NULL AND READMISSION_FLG IS NOT NULL
+GROUP BY PATIENT_NUM HAVING count(DISTINCT READMISSION_FLG) = 1
+"""
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT MODEL_ID, least(floor(probability * 10), 9)::INT AS band, count(*) AS n_patients,
+       avg(probability) AS mean_probability, count(*) FILTER (outcome = 1) AS n_readmitted,
+       count(*) FILTER (outcome = 1) / count(*) AS observed_rate
+FROM (SELECT s.*, o.outcome,
+             row_number() OVER (PARTITION BY PATIENT_NUM, MODEL_ID ORDER BY SCORED_AT DESC, probability DESC) AS n
+      FROM readmission_scores s JOIN ({_AGREED.format("vitals_inbound")}) o USING (PATIENT_NUM)
+      WHERE SCORED_AT < arrived_at AND probability BETWEEN 0 AND 1)
+WHERE n = 1 GROUP BY ALL
+"""
+
+READMISSION_BY_CONDITION_SQL = f"""
+SELECT condition, count(*) AS n_patients, count(*) FILTER (outcome = 1) AS n_readmitted,
+       count(*) FILTER (outcome = 1) / count(*) AS readmission_rate
+FROM (SELECT DISTINCT PATIENT_NUM, lower(trim(split_part(CONDITION, ';', 1), ' ')) AS condition FROM vitals_history)
+JOIN ({_AGREED.format("vitals_history")}) USING (PATIENT_NUM)
+WHERE condition <> '' GROUP BY condition
+"""

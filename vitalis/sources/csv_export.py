@@ -193,3 +193,22 @@ def export_file_audit(lines: DataFrame) -> DataFrame:
     return agg.select(
         "file_name", "n_lines", "header_columns", "n_blank", "n_bad_width", "n_rows", "n_repeated_lines", "n_null_value"
     )
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Per file and reason, the quarantined lines with their numbers, for the
+    teams that produce the exports. A file without a header expects no fields.
+
+    Only line numbers are gathered, never texts."""
+    expected = F.coalesce(F.when(F.col("header_columns").isNotNull(), F.size("header_columns")), F.lit(0))
+    bad = classify_lines(lines).where(F.col("status").isin("bad_width", "no_header")).select(
+        "file_name",
+        F.when(F.size("_fields") < expected, "too_few_fields").otherwise("too_many_fields").alias("reason"),
+        expected.alias("expected_fields"),
+        F.col("line_no").cast("bigint").alias("line_no"),
+    )
+    return bad.groupBy("file_name", "reason").agg(
+        F.max("expected_fields").alias("expected_fields"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.array_sort(F.collect_list("line_no")).alias("line_nos"),
+    )

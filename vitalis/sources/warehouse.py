@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v-"
+BATCH_PREFIX = "batch_id="
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -101,6 +102,25 @@ class AppendOnlyTable:
         return self.spark.read.parquet(*paths)
 
 
+def committed_batches(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
+    """Folders `batch_id=N` under `path` whose write committed, those with an
+    id above `after` only when given. A batch still being written has no
+    commit marker and stays out."""
+    fs, root = _fs(spark, path)
+    ids = [
+        int(status.getPath().getName().removeprefix(BATCH_PREFIX))
+        for status in fs.listStatus(root)
+        if status.getPath().getName().startswith(BATCH_PREFIX)
+    ]
+    folders = [f"{path.rstrip('/')}/{BATCH_PREFIX}{i}" for i in sorted(ids) if after is None or i > after]
+    return [f for f in folders if path_exists(spark, f"{f}/{COMMIT_MARKER}")]
+
+
+def read_batches(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """The rows of some batch folders under `path`, with their `batch_id`."""
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
 def string_widths(df: DataFrame) -> dict[str, int]:
     """Longest value, in characters, of each string column (one aggregate)."""
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -25,6 +25,7 @@ from vitalis.functions.columns import clean_value, is_usable_value
 from vitalis.ml.scoring import score_features
 from vitalis.operators.features import STAT_ORDER, FeatureSpec, fill_features
 from vitalis.schema import READINGS_SCHEMA
+from vitalis.sources.warehouse import committed_batches, read_batches
 
 _AGGREGATE = {"MAX": F.max, "MEAN": F.avg, "MIN": F.min, "std": F.stddev_samp}
 
@@ -94,8 +95,8 @@ def run_scoring_stream(
 
 
 def current_predictions(spark: SparkSession, log_path: str, key: str = "PATIENT_NUM") -> DataFrame:
-    """Each patient's predictions from the newest batch that scored them."""
-    log = spark.read.parquet(log_path)
+    """Each patient's predictions from the newest committed batch that scored them."""
+    log = read_batches(spark, log_path, committed_batches(spark, log_path))
     newest = log.groupBy(key).agg(F.max("batch_id").alias("_newest"))
     current = log.join(newest, key).where(F.col("batch_id") == F.col("_newest"))
     return current.select(key, "AGE", "GENDER_NAME", "prediction", "probability", "MODEL_ID")

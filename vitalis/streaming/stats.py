@@ -19,12 +19,14 @@ ones, so reads stay proportional to the groups rather than to the history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.functions.columns import clean_value
 from vitalis.schema import DEFAULT_ROLES, READINGS_SCHEMA, Roles
-from vitalis.sources.warehouse import ReplaceableTable
+from vitalis.sources.warehouse import ReplaceableTable, committed_batches, read_batches
 
 STATS_COLUMNS = ["n_values", "OBS_MIN", "OBS_MAX", "OBS_MEAN", "OBS_std"]
 
@@ -86,15 +88,18 @@ def _snapshots(spark: SparkSession, table_path: str) -> ReplaceableTable:
 
 def _latest_rows(spark: SparkSession, table_path: str, roles: Roles) -> DataFrame:
     """Per group, its newest row (with its batch id), from the newest
-    snapshot and the batch folders written after it."""
-    cols = [roles.key, roles.code, *STATS_COLUMNS, "batch_id"]
-    rows = spark.read.parquet(table_path).select(*cols)
-    snapshots = _snapshots(spark, table_path)
+    snapshot and the batches committed after it."""
+    cols = [roles.key, roles.code, *STATS_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id")]
+    snapshots, parts, through = _snapshots(spark, table_path), [], None
     if snapshots.exists():
-        snapshot = snapshots.read().select(*cols)
-        through = snapshot.agg(F.max("batch_id")).first()[0]
-        if through is not None:
-            rows = rows.where(F.col("batch_id") > F.lit(through)).unionByName(snapshot)
+        parts.append(snapshots.read().select(*cols))
+        through = parts[0].agg(F.max("batch_id")).first()[0]
+    folders = committed_batches(spark, table_path, through)
+    if folders:
+        parts.append(read_batches(spark, table_path, folders).select(*cols))
+    if not parts:
+        raise FileNotFoundError(f"no batch of {table_path} has committed yet")
+    rows = reduce(DataFrame.unionByName, parts)
     latest = rows.groupBy(roles.key, roles.code).agg(
         F.max_by(F.struct(*STATS_COLUMNS, "batch_id"), F.col("batch_id")).alias("_s")
     )
@@ -108,6 +113,6 @@ def current_stats(spark: SparkSession, table_path: str, roles: Roles = DEFAULT_R
 
 def compact_stats(spark: SparkSession, table_path: str, roles: Roles = DEFAULT_ROLES) -> None:
     """Write the current statistics as the newest snapshot, so later reads
-    skip every batch folder it covers. Safe while the stream runs: batches
-    written meanwhile are newer than the snapshot and still read."""
+    skip every batch folder it covers. Safe while the stream runs: only
+    committed batches enter the snapshot, and later ones are still read."""
     _snapshots(spark, table_path).replace(_latest_rows(spark, table_path, roles))

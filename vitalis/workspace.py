@@ -5,7 +5,10 @@ temporary folder. The root is, in order of preference:
 
 1. the session setting `vitalis.workspace`,
 2. the checkpoint directory the cluster configures (`spark.checkpoint.dir`),
-3. the session's warehouse directory (`spark.sql.warehouse.dir`).
+3. in local mode only, the session's warehouse directory.
+
+A cluster session that names neither of the first two is refused, as the
+warehouse directory is by default a folder of each machine's own.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ def workspace_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/vitalis"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/vitalis"
 
 
