@@ -114,6 +114,37 @@ def test_licenses_of_notices_and_texts(spark):
     assert license_rules.find_licenses(odd_documents(spark)).where(F.size("licenses") > 0).count() == 0
 
 
+def gnu_header(name, version, what="program"):
+    return (f"This {what} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {name} Public License as published by\n"
+            f"the Free Software Foundation, either version {version} of the License, or\n(at your option) any later version.\n\n"
+            f"This {what} is distributed in the hope that it will be useful.")
+
+
+
+def test_licenses_of_file_headers(spark):
+    """The holders are made up for the test."""
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\n"
+              "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0")
+    grant, notice, warranty = (license_rules.LICENSE_SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty"))
+    mit = f"{grant}:\n\n{notice}.\n\n{warranty}.".replace(" the ", " the\n")
+    headers = [
+        (apache, "Apache-2.0"), (mit, "MIT"),
+        (gnu_header("General", "3"), "GPL-3.0-or-later"), (gnu_header("General", "2").replace(":", ";"), "GPL-2.0-or-later"),
+    ]
+    cases = []
+    for header, license_id in headers:
+        for mark, between in (("# ", "\n\n"), (" * ", "\n\n"), ("// ", "\n"), ("", "\n\n")):
+            lines = f"Copyright 2020 Jo Doe{between}{header}".split("\n")
+            cases.append(("\n".join((mark + line).rstrip() for line in lines) + "\n\nimport os\n", license_id))
+        cases.append((" ".join(f"Copyright (c) 2020 Jo Doe\n{header}".split()), license_id))
+    cases += [(f"{sentence}.", None) for sentence in license_rules.LICENSE_SENTENCES.values()]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r for r in license_rules.find_licenses(docs).collect()}
+    assert [(t, found[k].licenses) for k, (t, i) in enumerate(cases) if i and found[k].licenses != [i]] == []
+    alone = [found[k].license_sentences for k, (_, i) in enumerate(cases) if i is None]
+    assert alone == [[name] for name in license_rules.LICENSE_SENTENCES]
+
+
 def plain_levels(data):
     counts = [np.bincount(data[k : k + rare_features.WINDOW], minlength=256) for k in range(len(data) - rare_features.WINDOW + 1)]
     terms = np.array([rare_features._TERMS[c].sum() for c in counts])

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sentences of licence texts, by identifier.
+#: GNU licences by the identifier of their notice: name, version and licence.
+GNU_NOTICES = {
+    "gpl-free": ("General", "3", "GPL-3.0"),
+    "gpl2-free": ("General", "2", "GPL-2.0"),
+    "lgpl-free": ("Lesser General", "2.1", "LGPL-2.1"),
+}
+
+#: The ways in which a GNU notice gives the version, and whether later ones are allowed too.
+GNU_VERSIONS = {
+    "": (" as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version", True),
+}
+
+#: Sentences of licence texts and file headers, by identifier. A sentence whose
+#: beginning varies, as with the name of a holder or program, stands here from
+#: its fixed part on.
 LICENSE_SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -16,11 +30,11 @@ LICENSE_SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-use": "you may not use this file except in compliance with the License",
-    "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "lgpl-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "apache-notice": "Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
     "public-domain": "This is free and unencumbered software released into the public domain",
+} | {
+    notice + form: f"under the terms of the GNU {name} Public License{text.format(version)}"
+    for notice, (name, version, _) in GNU_NOTICES.items() for form, (text, _) in GNU_VERSIONS.items()
 }
 
 #: Licences by the names that a notice such as "Licensed under the ..." gives them.
@@ -54,39 +68,61 @@ LICENSE_RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("named:Apache-2.0", "apache-use"), "Apache-2.0"),
     (("apache-notice",), "Apache-2.0"),
-    (("gpl-free",), "GPL-3.0-or-later"),
-    (("gpl2-free",), "GPL-2.0-or-later"),
-    (("lgpl-free",), "LGPL-2.1-or-later"),
     (("public-domain",), "Unlicense"),
+] + [
+    ((notice + form,), f"{license_id}-or-later" if later else license_id)
+    for notice, (_, _, license_id) in GNU_NOTICES.items() for form, (_, later) in GNU_VERSIONS.items()
 ] + [((f"named:{name}",), name) for name in dict.fromkeys(NAMED_LICENSES.values())]
 
-SENTENCE_END = r"[.!?](?=\s|$)|:\s*\n|\n\s*\n"
-NOTICE_OPENING = r"^(this \w+ is )?(made )?(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?"
+#: A full stop (but not that of "v. 2.0"), a colon, or a line without letters
+#: and digits, such as an empty line of a comment.
+SENTENCE_END = r"(?!(?<=\b[vV])[.]\W+\d)[.!?:](?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)"
+#: A copyright line without a full stop may come before a notice.
+NOTICE_OPENING = r"^((copyright|c)( c)? \d{4} .* )?(this \w+ is )?(made )?(licensed|released|distributed|available|published) under (the |an? )?(terms of (the )?)?"
+WAIVED_WORK = r"(?<= related or neighboring rights to ).+"
 
 
 def normalized(sentence: Column) -> Column:
-    """Lower-case letters and digits with single spaces, and one opening for
-    all notices that name a licence."""
+    """Lower-case letters and digits with single spaces, one opening for all
+    notices that name a licence, and one name for all works in a waiver."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(plain, NOTICE_OPENING, "under ")
+    return F.regexp_replace(F.regexp_replace(plain, NOTICE_OPENING, "under "), WAIVED_WORK, "this work")
 
 
-def known_sentences(spark: SparkSession) -> Column:
-    """The map from normalized sentences to their identifiers."""
-    names = {sentence: name for name, sentence in LICENSE_SENTENCES.items()}
-    names |= {f"Licensed under the {name}": f"named:{license_id}" for name, license_id in NAMED_LICENSES.items()}
-    plain = spark.range(1).select(F.transform(F.array(*map(F.lit, names)), normalized)).first()[0]
-    return F.create_map(*[F.lit(x) for pair in dict(zip(plain, names.values())).items() for x in pair])
+def known_sentences(spark: SparkSession) -> tuple[Column, Column]:
+    """The map from normalized notices to their identifiers, and the licences'
+    own sentences as an array of (ending, id), longest first."""
+    notices = {f"Licensed under the {name}": f"named:{license_id}" for name, license_id in NAMED_LICENSES.items()}
+    sentences = {sentence: name for name, sentence in LICENSE_SENTENCES.items()}
+    plain = spark.range(1).select(F.transform(F.array(*map(F.lit, [*notices, *sentences])), normalized)).first()[0]
+    named = dict(zip(plain, notices.values()))
+    endings = sorted(zip(plain[len(notices):], sentences.values()), key=lambda pair: -len(pair[0]))
+    return (
+        F.create_map(*[F.lit(x) for pair in named.items() for x in pair]),
+        F.array(*[F.struct(F.lit(ending).alias("ending"), F.lit(name).alias("id")) for ending, name in endings]),
+    )
 
 
-def sentence_ids(text: Column, known: Column) -> Column:
-    """Identifiers of the text's known sentences, in order. A sentence may run
-    over several lines; where it isn't known, each of its lines may be."""
-    look_up = lambda s: known[normalized(s)]
-    found = F.transform(
-        F.split(text, SENTENCE_END),
-        lambda s: F.when(s.contains("\n") & look_up(s).isNull(), F.transform(F.split(s, "\n"), look_up)).otherwise(F.array(look_up(s))),
-    )
+def sentence_ids(text: Column, known: tuple[Column, Column]) -> Column:
+    """Identifiers of the text's known sentences, in order.
+
+    A sentence may run over several lines. A heading, a copyright line or a
+    name may precede a licence's own sentence without a full stop, so that is
+    known by its end; the lines before it may hold notices of their own."""
+    notices, endings = known
+    shortest = min(map(len, LICENSE_SENTENCES.values())) // 2
+
+    def look_up(plain: Column) -> Column:
+        ending = F.get(F.filter(endings, lambda k: plain.endswith(k["ending"])), F.lit(0))["id"]
+        return F.coalesce(notices[plain], F.when(F.length(plain) >= shortest, ending))
+
+    def lines_and_id(s: Column) -> Column:
+        before = F.when(s["id"].isNull(), s["text"]).otherwise(F.regexp_replace(s["text"], r"\n[^\n]*$", ""))
+        return F.concat(F.transform(F.transform(F.split(before, "\n"), normalized), look_up), F.array(s["id"]))
+
+    sentences = F.transform(F.split(text, SENTENCE_END), lambda s: F.struct(s.alias("text"), normalized(s).alias("plain")))
+    looked_up = F.transform(sentences, lambda s: F.struct(s["text"].alias("text"), look_up(s["plain"]).alias("id")))
+    found = F.transform(looked_up, lambda s: F.when(s["text"].contains("\n"), lines_and_id(s)).otherwise(F.array(s["id"])))
     return F.coalesce(F.filter(F.flatten(found), lambda s: s.isNotNull()), F.array().cast("array<string>"))
 
 
