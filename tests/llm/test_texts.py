@@ -120,6 +120,10 @@ def gnu_header(name, version, what="program"):
             f"This {what} is distributed in the hope that it will be useful.")
 
 
+def bsd_text(names):
+    grant, source, binary = (license_rules.LICENSE_SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    return f"{grant}:\n\n  1. {source}.\n  2. {binary}.\n  3. {names} {license_rules.LICENSE_SENTENCES['bsd-names']}."
+
 
 def test_licenses_of_file_headers(spark):
     """The holders are made up for the test."""
@@ -127,9 +131,20 @@ def test_licenses_of_file_headers(spark):
               "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0")
     grant, notice, warranty = (license_rules.LICENSE_SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty"))
     mit = f"{grant}:\n\n{notice}.\n\n{warranty}.".replace(" the ", " the\n")
+    cc0 = ("To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this software to the public domain\n"
+           "worldwide. This software is distributed without any warranty.")
     headers = [
         (apache, "Apache-2.0"), (mit, "MIT"),
         (gnu_header("General", "3"), "GPL-3.0-or-later"), (gnu_header("General", "2").replace(":", ";"), "GPL-2.0-or-later"),
+        (gnu_header("Lesser General", "2.1", "library"), "LGPL-2.1-or-later"), (gnu_header("Lesser General", "3", "library"), "LGPL-3.0-or-later"),
+        (gnu_header("Affero General", "3"), "AGPL-3.0-or-later"),
+        (gnu_header("General", "2").replace("either version 2 of the License, or\n(at your option) any later version", "version 2"), "GPL-2.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        (cc0, "CC0-1.0"), ("To the extent possible under law, J. Doe has waived all copyright and related or neighboring rights to Blue Hills.", "CC0-1.0"),
+        ("This work is licensed under a Creative Commons\nAttribution-NonCommercial-NoDerivs 3.0 Unported License.", "CC-BY-NC-ND-3.0"),
+        (license_rules.LICENSE_SENTENCES["isc-grant"].replace(" and ", "\nand ") + ".", "ISC"),
+        (bsd_text("Neither the name of Doe Inc. nor the names of its\ncontributors may"), "BSD-3-Clause"),
+        (bsd_text("The name of the author may not"), "BSD-3-Clause"),
     ]
     cases = []
     for header, license_id in headers:

@@ -10,11 +10,17 @@ GNU_NOTICES = {
     "gpl-free": ("General", "3", "GPL-3.0"),
     "gpl2-free": ("General", "2", "GPL-2.0"),
     "lgpl-free": ("Lesser General", "2.1", "LGPL-2.1"),
+    "lgpl3-free": ("Lesser General", "3", "LGPL-3.0"),
+    "agpl-free": ("Affero General", "3", "AGPL-3.0"),
 }
 
 #: The ways in which a GNU notice gives the version, and whether later ones are allowed too.
 GNU_VERSIONS = {
     "": (" as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version", True),
+    "-short": (" as published by the Free Software Foundation, either version {}, or (at your option) any later version", True),
+    "-only": (" as published by the Free Software Foundation, version {} of the License", False),
+    "-only-short": (" as published by the Free Software Foundation, version {}", False),
+    "-only-first": (", version {}, as published by the Free Software Foundation", False),
 }
 
 #: Sentences of licence texts and file headers, by identifier. A sentence whose
@@ -28,15 +34,22 @@ LICENSE_SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names": "be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-use": "you may not use this file except in compliance with the License",
     "apache-notice": "Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
+    "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "cc0-dedication": "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "cc0-waiver": "waived all copyright and related or neighboring rights to this work",
+    "cc0-copy": "You should have received a copy of the CC0 Public Domain Dedication along with this software",
     "public-domain": "This is free and unencumbered software released into the public domain",
 } | {
     notice + form: f"under the terms of the GNU {name} Public License{text.format(version)}"
     for notice, (name, version, _) in GNU_NOTICES.items() for form, (text, _) in GNU_VERSIONS.items()
 }
 
+#: What the letters in the name of a Creative Commons licence stand for.
+CC_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+
 #: Licences by the names that a notice such as "Licensed under the ..." gives them.
 NAMED_LICENSES = {
     "MIT License": "MIT",
@@ -53,8 +66,11 @@ NAMED_LICENSES = {
     "Mozilla Public License, version 2.0": "MPL-2.0",
     "CC0 1.0": "CC0-1.0",
 } | {
-    f"CC {terms} {version}": f"CC-{terms}-{version}"
-    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")
+    name: f"CC-{terms}-{version}"
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    for version, edition, no_derivatives in (("3.0", "Unported", "NoDerivs"), ("4.0", "International", "NoDerivatives"))
+    for long_name in ["-".join((CC_TERMS | {"ND": no_derivatives})[t] for t in terms.split("-"))]
+    for name in (f"CC {terms} {version}", *(f"Creative Commons {long_name} {version} {edition}{end}" for end in ("", " License")))
 }
 
 #: Licences by the sentences that must follow each other. The first rule that
@@ -68,6 +84,11 @@ LICENSE_RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("named:Apache-2.0", "apache-use"), "Apache-2.0"),
     (("apache-notice",), "Apache-2.0"),
+    (("mpl-form",), "MPL-2.0"),
+    (("cc0-dedication", "cc0-copy"), "CC0-1.0"),
+    (("cc0-dedication",), "CC0-1.0"),
+    (("cc0-waiver",), "CC0-1.0"),
+    (("cc0-copy",), "CC0-1.0"),
     (("public-domain",), "Unlicense"),
 ] + [
     ((notice + form,), f"{license_id}-or-later" if later else license_id)
