@@ -188,6 +188,38 @@ def test_fingerprints_tell_edits_from_other_texts(spark, sf001):
         assert prints.setdefault(docs[k], r.fingerprint) == r.fingerprint
 
 
+def test_fingerprints_of_short_texts():
+    frequency = np.arange(rare_features.LEVELS + 1)
+    long_text = rare_features.digest(prose(5, 20_000), frequency)
+    assert len(long_text) > 20
+    near_edited, near_long = [], []
+    for seed in range(60):
+        text, other = prose(seed, 60)[: 10 + 2 * seed], prose(100 + seed, 60)
+        kept = len(text) - len(text) // 2
+        own = rare_features.digest(text, frequency)
+        for edited in (text[:kept] + other[: len(text) - kept], text[:kept] + other[:3]):
+            near_edited.append(rare_features.overlap(own, rare_features.digest(edited, frequency)))
+        near_long.append(rare_features.overlap(own, long_text))
+        assert rare_features.overlap(own, own) == 1
+    assert min(near_edited) > 0.1 and statistics.mean(near_edited) > 0.3
+    assert statistics.mean(near_long) < 0.05
+
+
+def test_few_features_match_no_filter_of_a_long_text_by_chance():
+    draw = np.random.default_rng(0)
+
+    def filters(features, count):
+        bits = np.zeros((count, rare_features.FILTER_BITS), bool)
+        for row in bits:
+            row[draw.integers(0, rare_features.FILTER_BITS, features * rare_features.FEATURE_BITS)] = True
+        return np.packbits(bits, axis=1)
+
+    for count in (10, 45):
+        many = filters(rare_features.FILTER_FEATURES, count)
+        assert statistics.mean(rare_features.overlap(filters(1, 1), many) for _ in range(300)) < 0.25
+        assert statistics.mean(rare_features.overlap(filters(4, 1), many) for _ in range(300)) < 0.05
+
+
 def test_fingerprints_of_odd_documents(spark):
     docs = odd_documents(spark)
     frequency = fingerprints.entropy_frequency(docs)

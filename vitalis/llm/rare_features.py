@@ -9,6 +9,10 @@ import numpy as np
 #: Bytes in a feature; windows whose rarities are compared; and how many of
 #: those comparisons a window must win to be selected.
 WINDOW, RIVALS, WINS = 32, 32, 8
+#: A text under SHORT bytes has a filter of all its windows of SHORT_WINDOW
+#: bytes; one of LONG bytes or more has filters of its rarest windows. Those
+#: between have both, so that a text can be compared with one of half its length.
+SHORT_WINDOW, SHORT, LONG = 8, 4 * WINDOW, 2 * WINDOW
 #: Size of a Bloom filter, the bits that a feature sets, and its features.
 FILTER_BITS, FEATURE_BITS, FILTER_FEATURES = 2048, 5, 160
 #: Entropies are told apart in steps of 1 / LEVELS of the largest.
@@ -39,7 +43,9 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
 
 def segments(text: str | None) -> list[np.ndarray]:
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    return [data[k : k + SEGMENT] for k in range(0, len(data), SEGMENT)]
+    # A rest too short to compare windows stays with the segment before it.
+    starts = [0, *range(SEGMENT, len(data) - LONG + 1, SEGMENT)]
+    return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
 
 def level_counts(text: str | None) -> np.ndarray:
@@ -53,13 +59,7 @@ def level_counts(text: str | None) -> np.ndarray:
 
 def select_features(data: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """Hashes of the windows that are the rarest of RIVALS neighbours in at
-    least WINS ways to place those neighbours, in text order.
-
-    A text too short to compare windows is one feature as a whole."""
-    if len(data) < 2 * WINDOW:
-        padded = np.zeros(2 * WINDOW, np.uint8)
-        padded[: len(data)] = data
-        return _hashes(padded.reshape(1, -1)) if len(data) else np.zeros(0, np.uint64)
+    least WINS ways to place those neighbours, in text order."""
     rank = frequency[entropy_levels(data)] * len(data) + np.arange(len(data) - WINDOW + 1)
     best, width = rank, 1
     while width < min(RIVALS, len(rank)):
@@ -71,6 +71,13 @@ def select_features(data: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     return _hashes(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[selected])
 
 
+def short_features(data: np.ndarray) -> np.ndarray:
+    """Hashes of all short windows, also those that reach beyond either end, so
+    that even a few bytes kept at an end are found again."""
+    padded = np.pad(data, SHORT_WINDOW - 1)
+    return _hashes(np.lib.stride_tricks.sliding_window_view(padded, SHORT_WINDOW))
+
+
 def _hashes(windows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of bytes, by multiplying and folding its words."""
     words = np.ascontiguousarray(windows).view("<u8")
@@ -82,14 +89,20 @@ def _hashes(windows: np.ndarray) -> np.ndarray:
 
 
 def digest(text: str | None, frequency: np.ndarray) -> np.ndarray:
-    """The text's chain of Bloom filters, as rows of bytes; a filter takes up
-    to FILTER_FEATURES features before the next begins. `frequency` ranks the
-    entropy levels: the lower, the rarer. A text without bytes has no filter."""
-    parts = [select_features(data, frequency) for data in segments(text)]
-    hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    chain = -(-len(hashes) // FILTER_FEATURES)
-    bits = np.zeros((chain, FILTER_BITS), bool)
-    row = np.arange(len(hashes)) // FILTER_FEATURES
+    """The text's chain of Bloom filters, as rows of bytes; a filter takes
+    FILTER_FEATURES features before the next begins, and the last one also a
+    rest of less than half as many. `frequency` ranks the entropy levels: the
+    lower, the rarer. A text without bytes has no filter."""
+    parts = segments(text)
+    size = sum(map(len, parts))
+    groups = [short_features(parts[0])] if 0 < size < SHORT else []
+    if size >= LONG:
+        rare = np.concatenate([select_features(data, frequency) for data in parts])
+        ends = range(FILTER_FEATURES, len(rare) - FILTER_FEATURES // 2 + 1, FILTER_FEATURES)
+        groups += np.split(rare, ends)
+    bits = np.zeros((len(groups), FILTER_BITS), bool)
+    row = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *groups])
     for k in range(FEATURE_BITS):
         bits[row, (hashes >> np.uint64(11 * k)) % np.uint64(FILTER_BITS)] = True
     return np.packbits(bits, axis=1)
@@ -98,15 +111,21 @@ def digest(text: str | None, frequency: np.ndarray) -> np.ndarray:
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """From 0 (no more bits in common than chance gives) to 1 (equal): each
     filter of the shorter chain with the filter of the other that it overlaps
-    most, on average. Two digests without filters are equal."""
+    most, on average. The best of many filters has more bits in common by chance
+    than a single one, about sqrt(2 ln n) deviations above the mean for n
+    filters. Two digests without filters are equal."""
     if len(a) > len(b):
         a, b = b, a
     if not len(a):
         return float(len(b) == 0)
     ones_a, ones_b = np.bitwise_count(a).sum(axis=1, dtype=np.int64)[:, None], np.bitwise_count(b).sum(axis=1, dtype=np.int64)[None, :]
     common = np.stack([np.bitwise_count(row & b).sum(axis=1, dtype=np.int64) for row in a])
-    chance = ones_a * ones_b / FILTER_BITS
-    shared = (common - chance) / (np.minimum(ones_a, ones_b) - chance)
+    mean = ones_a * ones_b / FILTER_BITS
+    deviation = np.sqrt(mean * (FILTER_BITS - ones_a) * (FILTER_BITS - ones_b) / (FILTER_BITS * (FILTER_BITS - 1)))
+    chance = mean + deviation * np.sqrt(2 * np.log(len(b)))
+    most = np.minimum(ones_a, ones_b)
+    # Where chance alone may fill the smaller filter, a match shows nothing.
+    shared = np.where(chance < most, (common - chance) / np.where(chance < most, most - chance, 1), 0)
     return float(np.clip(shared.max(axis=1), 0, 1).mean())
 
 
