@@ -157,6 +157,16 @@ def calibrate(model: LanguageModel, examples: list) -> float:
     return float(temperatures[int(np.argmin(losses))])
 
 
+def has_letters(text: Column | str) -> Column:
+    """Whether a text has letters, as the n-grams count them; false for null."""
+
+    @F.arrow_udf("boolean")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(_NOT_LETTERS.sub("", t.as_py() or "")) for t in texts], pa.bool_())
+
+    return of(text)
+
+
 def language(text: Column | str, model: LanguageModel) -> Column:
     """Struct (lang, score): the likeliest language and its probability; `und`
     and 0 for a null text, one without letters, or a model without languages."""
