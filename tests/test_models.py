@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.helpers import readings
 from vitalis.ml import evaluation, selection, store
 from vitalis.ml.dataset import model_frame, with_genders
+from vitalis.ml.training import PARTITIONS_CONF, training_frame
 from vitalis.operators import cohorts, features
+from vitalis.sources.tables import read_table
 
 
 def _toy(spark, n=400):
@@ -118,3 +120,15 @@ def test_hash_bucket_matches_md5_definition(spark):
     for k in keys:
         digest = hashlib.md5(f"42:{k}".encode()).hexdigest()
         assert got[k] == int(digest[:8], 16) % 100
+
+
+def test_training_rows_are_spread_over_many_tasks(spark, sf0001):
+    lowered = spark.conf.get(PARTITIONS_CONF)
+    spark.conf.unset(PARTITIONS_CONF)
+    try:
+        frame, _ = training_frame(read_table(spark, sf0001, "vitals_history"))
+        filled = frame.select(F.spark_partition_id()).distinct().count()
+        frame.unpersist()
+    finally:
+        spark.conf.set(PARTITIONS_CONF, lowered)
+    assert 16 < filled <= 64

@@ -35,8 +35,9 @@ from vitalis.workspace import remove_scratch
 
 # Partitions of the cached training rows. Iterative learners run one job per
 # iteration over each, and random forests sample by partition, so a fixed
-# number gives the same model on any cluster; raise the setting with the data.
-PARTITIONS_CONF, TRAINING_PARTITIONS = "vitalis.training.partitions", 2
+# number gives the same model on any cluster. It is large enough to spread the
+# fit over many executors; a few rows are fitted sooner with a lower setting.
+PARTITIONS_CONF, TRAINING_PARTITIONS = "vitalis.training.partitions", 64
 DISPLAY_PREFIX = "Readmission classifier"
 DESCRIPTION = "Scores the chance of readmission within 30 days of discharge"
 
