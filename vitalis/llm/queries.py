@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalis.llm import embedding_dedup, fingerprints, language_id, license_rules, mixing, quality_ranking, sharding, simhash
+from vitalis.llm.byte_pairs import with_tokens
 from vitalis.llm.neighbours import with_next
 from vitalis.llm.pieces import with_pieces
 from vitalis.llm.url_rules import judge_urls
@@ -123,3 +124,12 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("piece_ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def byte_pair_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes they decode to."""
+    encoded = with_tokens(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+    )
