@@ -212,6 +212,9 @@ def test_features_match_brute_force(spark, sf001, odd):
         rows = [(k, a, g, c, v, lab) for k, a, g, c, v, lab in raw]
         names, want = brute_force_features(rows)
         got_df = reports.patient_features(spark, tables)
+        # Of two codes that differ only in case, the later one's columns are numbered.
+        seen = set()
+        names = [f"{n}_2" if n.lower() in seen or seen.add(n.lower()) else n for n in names]
         assert got_df.columns == ["PATIENT_NUM", "READMISSION_FLG", "AGE", "GENDER_NAME"] + names
         got = sorted((tuple(r) for r in got_df.collect()), key=lambda r: r[:4])
         want = sorted(want, key=lambda r: r[:4])

@@ -64,7 +64,8 @@ def test_json_records_parse_back_to_feature_rows(spark, sf001):
     stats = features.observation_stats(table)
     spec = features.fit_feature_spec(table, stats=stats)
     feats = features.features_internal(table, spec, True, stats)
-    names = [dict(zip(spec.internal_names, spec.names)).get(c, c) for c in feats.columns]
+    names = feats.columns[:-1] + spec.names
+    feats = features.named_features(feats, spec)
     path = _fresh("records.jsonl")
     json_lines.write_records(json_lines.to_records(feats, "PATIENT_NUM", names), path)
     back = json_lines.read_records(spark, path, "PATIENT_NUM").collect()

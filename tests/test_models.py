@@ -35,15 +35,12 @@ def test_labelled_dataset_layout(spark):
     feats = features.features_internal(toy, spec)
     spec = with_genders(spec, feats)
     assert spec.genders == ["F", "M", "U"]
-    row = feats.select(features.feature_array(feats, spec).alias("f"), "AGE", "GENDER_NAME").first()
+    row = feats.select(features.feature_array(spec).alias("f"), "AGE", "GENDER_NAME").first()
     assert len(row["f"]) == 1 + 3 + 1 + len(spec.columns)
     assert row["f"][0] == row["AGE"]
     assert row["f"][1:5] == [1.0 if g == row["GENDER_NAME"] else 0.0 for g in spec.genders] + [0.0]
-    unseen = spark.createDataFrame([(1, 30, "X")], "PATIENT_NUM long, AGE long, GENDER_NAME string")
-    for i, c in enumerate(spec.internal_names):
-        unseen = unseen.withColumn(c, F.lit(float(i)))
-    arr = unseen.select(features.feature_array(unseen, spec)).first()[0]
-    assert arr[1:5] == [0.0, 0.0, 0.0, 1.0]
+    unseen = feats.withColumn("GENDER_NAME", F.lit("X")).select(features.feature_array(spec)).first()[0]
+    assert unseen[1:5] == [0.0, 0.0, 0.0, 1.0]
 
 
 def test_split_is_by_key_and_about_a_fifth(spark):
@@ -132,3 +129,24 @@ def test_training_rows_are_spread_over_many_tasks(spark, sf0001):
     finally:
         spark.conf.set(PARTITIONS_CONF, lowered)
     assert 16 < filled <= 64
+
+
+def test_thousands_of_codes_train_and_score(spark):
+    """Neither plans nor rows grow with the number of codes."""
+    from vitalis.ml.scoring import score_readings
+
+    codes, patients = 6000, 300
+    # Made-up readings: every code is seen, and patients over 50 are readmitted.
+    rows = spark.range(codes * 2).select(
+        (F.col("id") % patients).alias("PATIENT_NUM"), (20 + F.col("id") % patients % 60).alias("AGE"), F.lit("F").alias("GENDER_NAME"),
+        F.concat(F.lit("C"), F.col("id") % codes).alias("OBSERVATION_CODE"), (F.col("id") % 7).cast("double").alias("OBSV_VALUE_NUMERIC"),
+        (F.col("id") % patients % 60 > 30).cast("int").alias("READMISSION_FLG"),
+    )
+    frame, spec = training_frame(rows)
+    assert len(spec.columns) == 4 * codes
+    train = frame.where(~F.col("holdout"))
+    _, model = selection.select_model(train, (selection.Candidate("logistic_regression", {"regParam": 0.1, "elasticNetParam": 1.0}),), 2, 1)
+    scored = score_readings(model, spec, rows)
+    assert scored.count() == patients
+    assert len(scored._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    frame.unpersist()

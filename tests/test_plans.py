@@ -22,14 +22,14 @@ def test_duplicate_report_filters_by_hashes(spark, sf001):
     assert "xxhash64" in plan and "LeftSemi" in plan
 
 
-def test_feature_pivot_reuses_the_statistics_partitioning(spark, sf001):
+def test_patient_values_shuffle_the_statistics_once(spark, sf001):
     from vitalis.operators import features
 
     h = read_table(spark, sf001, "vitals_history")
     stats = features.observation_stats(h)
     spec = features.fit_feature_spec(h, stats=stats)
-    plan = _plan(features.pivot_stats(stats, spec))
-    # One exchange for the statistics (key, code) and one for the pivot (key).
+    plan = _plan(features.patient_values(stats, spec))
+    # One exchange for the statistics (key, code) and one for the patients (key).
     assert plan.count("Exchange hashpartitioning") == 2
 
 

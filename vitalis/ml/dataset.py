@@ -1,6 +1,6 @@
 """Feature rows as a labelled dataset for Spark ML.
 
-The model input is one array per feature row: age, a one-hot slot per
+The model input is one sparse vector per feature row: age, a one-hot slot per
 training gender plus one slot for genders never seen in training, then the
 spec's statistics in order. It is built from column expressions (no UDF),
 and the patient key and label ride beside it, never inside.
@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.operators.cohorts import holdout_flag
-from vitalis.operators.features import FeatureSpec, feature_array
+from vitalis.operators.features import FeatureSpec, feature_array, feature_vector
 
 
 def with_genders(spec: FeatureSpec, features: DataFrame) -> FeatureSpec:
@@ -30,7 +29,7 @@ def labelled_dataset(features: DataFrame, spec: FeatureSpec) -> DataFrame:
     """(key, label double, features array<double>) per feature row."""
     roles = spec.roles
     return features.select(
-        F.col(roles.key), F.col(roles.label).cast("double").alias("label"), feature_array(features, spec).alias("features")
+        F.col(roles.key), F.col(roles.label).cast("double").alias("label"), feature_array(spec).alias("features")
     )
 
 
@@ -42,7 +41,7 @@ def model_frame(features: DataFrame, spec: FeatureSpec, with_label: bool = True)
     if with_label:
         cols.append(F.col(roles.label).cast("double").alias("label"))
     cols += [
-        array_to_vector(feature_array(features, spec)).alias("features"),
+        feature_vector(spec).alias("features"),
         holdout_flag(roles.key).alias("holdout"),
     ]
     return features.select(*cols)

@@ -8,19 +8,18 @@ row by row. Scoring adds no shuffle beyond the feature aggregation itself.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.ml.evaluation import score
-from vitalis.operators.features import FeatureSpec, feature_array, features_internal
+from vitalis.operators.features import FeatureSpec, feature_vector, features_internal
 
 
 def score_features(model: PipelineModel, feats: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Key, age, gender, prediction and probability per feature row."""
     roles = spec.roles
     keep = [roles.key, roles.age, roles.gender]
-    frame = feats.select(*keep, array_to_vector(feature_array(feats, spec)).alias("features"))
+    frame = feats.select(*keep, feature_vector(spec).alias("features"))
     return score(model, frame, keep)
 
 

@@ -8,15 +8,14 @@ The feature plan, shared by training and scoring:
    whatever the skew of readings per patient.
 2. `fit_feature_spec`: which (statistic, code) columns exist, decided once on
    training data and saved with the model.
-3. `pivot_stats`: one wide row per patient, the spec's columns only.
-4. Distinct demographics and outcomes, joined to the wide statistics on
-   the patient key; missing cells become 0.
-
-Column names of the wide table come from the data (`OBS_MAX_HR`), and codes
-may differ only in case (`HR`, `hr`) or hold dots (`O2.FLOW`), which Spark's
-case-insensitive, dot-splitting name resolution cannot address. Internally
-every feature therefore has a positional name (`_f1`, `_f2`, ...); the
-readable names are applied only on output.
+3. `patient_values`: one row per patient, holding (position, value) pairs of
+   the spec's columns for which the patient has a value.
+4. Distinct demographics and outcomes, joined to those on the patient key;
+   missing cells become 0.
+
+The pairs become a sparse vector for a model, so that neither the plan nor a
+row grows with the number of codes. `named_features` turns them into columns
+(`OBS_MAX_HR`) for readers who want a table.
 """
 
 from __future__ import annotations
@@ -24,8 +23,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalis.functions.columns import clean_value
 from vitalis.schema import DEFAULT_ROLES, Roles
@@ -38,6 +41,10 @@ STAT_ORDER = ("MAX", "MEAN", "MIN", "std")
 STAT_COLUMNS = {"MAX": "OBS_MAX", "MEAN": "OBS_MEAN", "MIN": "OBS_MIN", "std": "OBS_std"}
 # Feature columns whose name contains this text are left out (label-leak guard).
 DEFAULT_EXCLUDE = "READ"
+# Feature rows hold their (position, value) pairs in this column; positions
+# count the spec's columns from 0.
+VALUES = "_values"
+_VECTOR = T.StructType([T.StructField("vector", VectorUDT())])
 
 
 def observation_stats(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -94,10 +101,6 @@ class FeatureSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
-    @property
-    def internal_names(self) -> list[str]:
-        return [f"_f{i + 1}" for i in range(len(self.columns))]
-
     def to_json(self) -> str:
         return json.dumps(
             {
@@ -165,31 +168,26 @@ def spec_frame(spark, spec: FeatureSpec) -> DataFrame:
     return spark.createDataFrame(rows, "position int, stat string, code string, column_name string")
 
 
-def pivot_stats(stats: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One row per patient with a usable reading; the spec's columns only.
-
-    A patient whose usable readings are all of codes outside the spec keeps
-    an all-null row, like one whose readings are all of excluded codes.
-    Columns carry the spec's internal positional names.
-    """
-    roles = spec.roles
-    codes = spec.codes
-    present = stats.where(F.col("n_values") > 0)
-    if not codes:
-        return present.select(roles.key).distinct()
-    wide = present.groupBy(roles.key).pivot(roles.code, codes).agg(
-        *[F.first(STAT_COLUMNS[s]).alias(s) for s in STAT_ORDER]
+def patient_values(stats: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """(key, `_values`) of every patient with a usable reading: the pairs of
+    position and value that the patient has among the spec's columns.
+
+    A patient whose usable readings are all of codes outside the spec has no
+    pairs, like one whose readings are all of excluded codes. The spec is held
+    by the Spark driver, so the table of its codes is small enough to broadcast."""
+    code, places = spec.roles.code, {}
+    for position, column in enumerate(spec.columns):
+        places.setdefault(column.code, {})[column.stat] = position
+    table = {code: pa.array(places, pa.string())} | {
+        f"_at_{stat}": pa.array([found.get(stat) for found in places.values()], pa.int32()) for stat in STAT_ORDER
+    }
+    positions = F.broadcast(stats.sparkSession.createDataFrame(pa.table(table)))
+    pairs = F.filter(
+        F.array(*[F.struct(F.col(f"_at_{s}").alias("position"), F.col(STAT_COLUMNS[s]).alias("value")) for s in STAT_ORDER]),
+        lambda pair: pair["position"].isNotNull() & pair["value"].isNotNull(),
     )
-    # Pivot output is the key, then one column per (code, statistic) in the
-    # order given; rename by position so that odd codes never reach the parser.
-    positional = [roles.key] + [f"_p{i}_{s}" for i in range(len(codes)) for s in STAT_ORDER]
-    wide = wide.toDF(*positional)
-    code_pos = {c: i for i, c in enumerate(codes)}
-    picks = [
-        F.col(f"_p{code_pos[c.code]}_{c.stat}").alias(internal)
-        for c, internal in zip(spec.columns, spec.internal_names)
-    ]
-    return wide.select(roles.key, *picks)
+    present = stats.where(F.col("n_values") > 0).join(positions, code, "left")
+    return present.groupBy(spec.roles.key).agg(F.sort_array(F.flatten(F.collect_list(pairs))).alias(VALUES))
 
 
 def distinct_demographics(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -213,50 +211,34 @@ def join_label_demographics(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -
     return labels.join(demo, roles.key, "inner").select(roles.key, roles.label, roles.age, roles.gender)
 
 
-def _fill(df: DataFrame, numeric: list[str], strings: list[str]) -> DataFrame:
-    """Every missing cell becomes 0 ("0" in text columns), NaN included."""
-    exprs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if f.name in numeric:
-            if f.dataType.typeName() in ("double", "float"):
-                c = clean_value(c)
-            c = F.coalesce(c, F.lit(0).cast(f.dataType))
-        elif f.name in strings:
-            c = F.coalesce(c, F.lit("0"))
-        exprs.append(c.alias(f.name))
-    return df.select(*exprs)
-
-
 def features_internal(
     readings: DataFrame, spec: FeatureSpec, with_label: bool = True, stats: DataFrame | None = None
 ) -> DataFrame:
-    """Feature rows under `spec`, with positional feature names.
+    """Feature rows under `spec`: key, [label,] age, gender and `_values`.
 
-    Columns: key, [label,] age, gender, then the spec's features `_f1..`.
-    With a label: distinct outcomes x distinct demographics x wide stats.
-    Without: distinct demographics x wide stats (the scoring shape).
+    With a label: distinct outcomes x distinct demographics x patients' values.
+    Without: distinct demographics x patients' values (the scoring shape).
     All three inputs are reduced before they are joined on the patient key.
     """
-    roles = spec.roles
-    stats = stats if stats is not None else observation_stats(readings, roles)
-    wide = pivot_stats(stats, spec)
-    if with_label:
-        left = join_label_demographics(readings, roles)
-        head = [roles.key, roles.label, roles.age, roles.gender]
-    else:
-        left = distinct_demographics(readings, roles)
-        head = [roles.key, roles.age, roles.gender]
-    joined = left.where(F.col(roles.key).isNotNull()).join(wide, roles.key, "inner")
-    return fill_features(joined.select(*head, *spec.internal_names), spec, with_label)
+    stats = stats if stats is not None else observation_stats(readings, spec.roles)
+    left = join_label_demographics(readings, spec.roles) if with_label else distinct_demographics(readings, spec.roles)
+    return fill_features(left.join(patient_values(stats, spec), spec.roles.key, "inner"), spec, with_label)
 
 
 def fill_features(rows: DataFrame, spec: FeatureSpec, with_label: bool = True) -> DataFrame:
-    """Feature rows with every missing cell set to 0 ("0" for gender), NaN
-    included; the key is left as it is."""
+    """Feature rows with a missing outcome, age or gender set to 0 ("0" for
+    gender), NaN included. The key is left as it is."""
     roles = spec.roles
-    numeric = ([roles.label] if with_label else []) + [roles.age] + spec.internal_names
-    return _fill(rows, numeric, [roles.gender])
+
+    def filled(name: str) -> Column:
+        kind = rows.schema[name].dataType
+        c = clean_value(name) if kind.typeName() in ("double", "float") else F.col(name)
+        return F.coalesce(c, F.lit(0).cast(kind)).alias(name)
+
+    head = [filled(roles.label)] if with_label else []
+    return rows.select(
+        roles.key, *head, filled(roles.age), F.coalesce(roles.gender, F.lit("0")).alias(roles.gender), VALUES
+    )
 
 
 def labelled_feature_rows(
@@ -266,7 +248,7 @@ def labelled_feature_rows(
     spec: FeatureSpec | None = None,
     scratch: list[str] | None = None,
 ) -> tuple[DataFrame, FeatureSpec]:
-    """Labelled feature rows (positional names) and the spec they follow.
+    """Labelled feature rows and the spec they follow.
 
     The long statistics are materialized once and feed both the spec and
     the pivot, so the readings are aggregated a single time; their folder
@@ -277,22 +259,37 @@ def labelled_feature_rows(
     return features_internal(readings, spec, True, stats), spec
 
 
-def public_names(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Rename positional feature columns to their readable names.
+def public_names(spec: FeatureSpec, others: list[str]) -> list[str]:
+    """A column name for each feature, beside the columns `others`.
 
     Spark can't store columns whose names differ only in case (`OBS_MAX_HR`,
     `OBS_MAX_hr`), so of such names all but the first in code-point order get
     a number: `OBS_MAX_hr_2`.
     """
-    taken = {c.lower() for c in df.columns} | {n.lower() for n in spec.names}
-    used, mapping = set(), {}
-    for name, internal in sorted(zip(spec.names, spec.internal_names)):
-        public, k = name, 2
-        while public.lower() in used or (k > 2 and public.lower() in taken):
-            public, k = f"{name}_{k}", k + 1
-        used.add(public.lower())
-        mapping[internal] = public
-    return df.toDF(*[mapping.get(c, c) for c in df.columns])
+    taken = {c.lower() for c in others} | {n.lower() for n in spec.names}
+    used, public = set(), {}
+    for name in sorted(spec.names):
+        found, k = name, 2
+        while found.lower() in used or (k > 2 and found.lower() in taken):
+            found, k = f"{name}_{k}", k + 1
+        used.add(found.lower())
+        public[name] = found
+    return [public[name] for name in spec.names]
+
+
+def named_features(rows: DataFrame, spec: FeatureSpec, missing: float | None = 0.0) -> DataFrame:
+    """Feature rows as a table: a column for each feature instead of `_values`,
+    holding `missing` where the patient has no value.
+
+    This is for output; its plan grows with the number of features."""
+    others = [c for c in rows.columns if c != VALUES]
+    names = public_names(spec, others)
+    # Cells are looked up in an array with a place for every feature.
+    cells = rows.select(*others, F.map_from_entries(VALUES).alias("_cells")).select(
+        *others, F.transform(F.sequence(F.lit(0), F.lit(len(names))), lambda i: F.try_element_at("_cells", i)).alias("_cells")
+    )
+    cell = lambda i: F.get("_cells", F.lit(i))
+    return cells.select(*others, *[F.coalesce(cell(i), F.lit(missing)).alias(name) for i, name in enumerate(names)])
 
 
 def patient_features(
@@ -308,7 +305,7 @@ def patient_features(
     same readings.
     """
     feats, spec = labelled_feature_rows(readings, roles, exclude, spec)
-    return public_names(feats, spec)
+    return named_features(feats, spec)
 
 
 def inference_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -317,15 +314,31 @@ def inference_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     Exactly the spec's columns: codes missing here become 0, codes unseen in
     training are ignored. Any outcome column present is not used.
     """
-    return public_names(features_internal(readings, spec, False), spec)
+    return named_features(features_internal(readings, spec, False), spec)
 
 
-def feature_array(df: DataFrame, spec: FeatureSpec) -> Column:
-    """Model input as array<double>: age, gender one-hot, an unseen-gender
+def sparse_vector(pairs: Column, size: int) -> Column:
+    """A Spark ML vector of `size` places from its (position, value) pairs in
+    order. Reading it from JSON is what makes a vector out of arrays without
+    filling its empty places."""
+    # Type 0 is a sparse vector.
+    parts = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), pairs["position"].alias("indices"), pairs["value"].alias("values")
+    )
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), _VECTOR)["vector"]
+
+
+def feature_vector(spec: FeatureSpec) -> Column:
+    """Model input of a feature row: age, gender one-hot, an unseen-gender
     slot, then the spec's features in order. Key and label never enter."""
-    roles = spec.roles
-    g = F.col(roles.gender)
-    onehot = [F.when(g == F.lit(v), 1.0).otherwise(0.0) for v in spec.genders]
-    unseen = F.when(g.isin(*spec.genders), 0.0).otherwise(1.0) if spec.genders else F.lit(1.0)
-    feats = [F.col(c).cast("double") for c in spec.internal_names]
-    return F.array(F.col(roles.age).cast("double"), *onehot, unseen, *feats)
+    roles, genders = spec.roles, len(spec.genders)
+    known = F.array_position(F.array(*map(F.lit, spec.genders)).cast("array<string>"), F.col(roles.gender)).cast("int")
+    pair = lambda position, value: F.struct(position.cast("int").alias("position"), value.cast("double").alias("value"))
+    first = F.array(pair(F.lit(0), F.col(roles.age)), pair(F.when(known > 0, known).otherwise(genders + 1), F.lit(1)))
+    later = F.transform(VALUES, lambda p: pair(p["position"] + (genders + 2), p["value"]))
+    return sparse_vector(F.concat(first, later), genders + 2 + len(spec.columns))
+
+
+def feature_array(spec: FeatureSpec) -> Column:
+    """`feature_vector` as array<double>, with every place filled."""
+    return vector_to_array(feature_vector(spec))

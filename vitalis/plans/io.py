@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.operators import features, ingest, predictions, quality
+from vitalis.operators import features, ingest, predictions, quality, waiting
 from vitalis.schema import READINGS_SCHEMA
 from vitalis.sources import csv_export, csv_files, json_lines
 from vitalis.sources.tables import read_table, table_path
-from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable, string_widths, with_declared_widths
+from vitalis.sources.warehouse import AppendOnlyTable, CommittedAppends, ReplaceableTable, string_widths, with_declared_widths
 from vitalis.workspace import job_dir, new_run_dir, tables_tag
 
 
@@ -52,9 +51,9 @@ def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the training feature matrix as one JSON record per line and
     return the records read back with their key."""
     feats, spec = features.labelled_feature_rows(read_table(spark, tables_dir, "vitals_history"))
-    names = dict(zip(spec.internal_names, spec.names))
+    rows = features.named_features(feats, spec)
     path = job_dir(spark, "exports", tables_tag(tables_dir), "patient_features.jsonl")
-    records = json_lines.to_records(feats, "PATIENT_NUM", [names.get(c, c) for c in feats.columns])
+    records = json_lines.to_records(rows, "PATIENT_NUM", feats.columns[:-1] + spec.names)
     json_lines.write_records(records, path)
     return json_lines.read_records(spark, path, "PATIENT_NUM")
 
@@ -72,18 +71,18 @@ def _export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the raw export files into typed readings, writing malformed
-    lines to the quarantine table and the typed rows to the ingest table."""
-    lines = _export_lines(spark, tables_dir)
-    # Both outputs come from the same parsed lines; parse them once.
-    classified = csv_export.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    rows, bad = csv_export.parse_export(lines, classified)
-    base = job_dir(spark, "ingest", tables_tag(tables_dir))
-    ReplaceableTable(spark, f"{base}/quarantined_lines").replace(bad)
-    typed = ReplaceableTable(spark, f"{base}/typed_readings")
-    typed.replace(rows)
-    classified.unpersist()
-    return typed.read()
+    """Parse the raw export files into typed readings. The ingest table keeps
+    them in its partition `ok`, and malformed lines in one for each reason."""
+    table = ReplaceableTable(spark, job_dir(spark, "ingest", tables_tag(tables_dir), "parsed_lines"))
+    return csv_export.typed_rows(_store_parsed(table, _export_lines(spark, tables_dir)))
+
+
+def _store_parsed(table: ReplaceableTable, lines: DataFrame) -> DataFrame:
+    """Parse export lines once, into `table`, and return what it holds."""
+    parsed = csv_export.parse_lines(lines)
+    folder = table.replace(parsed, partition_by=["status"])
+    # Without any line there is no partition to tell the columns from.
+    return table.spark.read.schema(parsed.schema).parquet(folder)
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,15 +97,15 @@ def ingest_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_export_to_readings(
-    spark: SparkSession, target: AppendOnlyTable, lines: DataFrame, quarantine: ReplaceableTable
+    spark: SparkSession, target: AppendOnlyTable, lines: DataFrame, ingested: ReplaceableTable
 ) -> DataFrame:
-    """Parse export lines and append the readings the target lacks.
+    """Parse export lines into the `ingested` table and append the readings
+    that the target lacks.
 
     Returns the rows appended. Safe to re-run: rows already appended are
     recognised by their reading key and skipped.
     """
-    rows, bad = csv_export.parse_export(lines)
-    quarantine.replace(bad)
+    rows = csv_export.typed_rows(_store_parsed(ingested, lines))
     fresh = ingest.new_readings(target.read(), rows, ["file_name", "line_no"], datetime.now(timezone.utc))
     # Materialise before appending: the anti-join reads the target it grows.
     staged = ReplaceableTable(spark, target.path + "_staging")
@@ -123,6 +122,15 @@ def readings_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "readings_append", tables_tag(tables_dir))
     target = AppendOnlyTable(spark, f"{run}/appended_readings", base=[table_path(tables_dir, "vitals_history")])
     append_export_to_readings(
-        spark, target, _export_lines(spark, tables_dir), ReplaceableTable(spark, f"{run}/quarantined_lines")
+        spark, target, _export_lines(spark, tables_dir), ReplaceableTable(spark, f"{run}/parsed_lines")
     )
     return target.read()
+
+
+def settle_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the readings of patients whose outcome has become known to the
+    training readings; returns the rows added. The given table is the read-only
+    base; new rows go to this run's folder."""
+    run = new_run_dir(spark, "settle_outcomes", tables_tag(tables_dir))
+    target = CommittedAppends(spark, f"{run}/settled_readings", base=[table_path(tables_dir, "vitals_history")])
+    return waiting.settle_outcomes(read_table(spark, tables_dir, "vitals_inbound"), target)

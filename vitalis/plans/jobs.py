@@ -162,7 +162,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "nightly", tables_tag(tables_dir))
     target = AppendOnlyTable(spark, f"{run}/appended_readings", base=[table_path(tables_dir, "vitals_history")])
     added = append_export_to_readings(
-        spark, target, read_table(spark, tables_dir, "vitals_export"), ReplaceableTable(spark, f"{run}/quarantined_lines")
+        spark, target, read_table(spark, tables_dir, "vitals_export"), ReplaceableTable(spark, f"{run}/parsed_lines")
     ).count()
     trained, train_run = run_training(spark, tables_dir, target.read(), f"{run}/training")
     published = score_waiting_patients(

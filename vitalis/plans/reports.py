@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalis.operators import cohorts, features, predictions, preview, quality
+from vitalis.operators import cohorts, features, predictions, preview, quality, trends, waiting
 from vitalis.ml.store import load_spec, save_spec
 from vitalis.sources.tables import read_table
 from vitalis.workspace import job_dir, tables_tag
@@ -168,3 +168,18 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readmission_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readmission rate of the training patients per diagnosed condition."""
     return predictions.readmission_by_condition(_history(spark, tables_dir))
+
+
+def vital_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest value and daily trend of each patient's vitals."""
+    return trends.vital_trends(_history(spark, tables_dir))
+
+
+def rescore_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting patients with readings that no score has seen."""
+    return waiting.rescore_backlog(_inbound(spark, tables_dir), _scores(spark, tables_dir))
+
+
+def care_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting patients currently expected back, for the care teams."""
+    return waiting.care_worklist(_inbound(spark, tables_dir), _scores(spark, tables_dir))

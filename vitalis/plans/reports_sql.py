@@ -262,3 +262,67 @@ FROM (SELECT DISTINCT PATIENT_NUM, lower(trim(split_part(CONDITION, ';', 1), ' '
 JOIN ({_AGREED.format("vitals_history")}) USING (PATIENT_NUM)
 WHERE condition <> '' GROUP BY condition
 """
+
+VITAL_TRENDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT PATIENT_NUM, OBSERVATION_CODE, OBSV_VALUE_NUMERIC AS v, MEASURED_AT AS t FROM vitals_history
+  WHERE PATIENT_NUM IS NOT NULL AND OBSERVATION_CODE IS NOT NULL AND MEASURED_AT IS NOT NULL
+    AND OBSV_VALUE_NUMERIC IS NOT NULL AND NOT isnan(OBSV_VALUE_NUMERIC)
+), e AS (SELECT *, min(t) OVER w AS a, max(t) OVER w AS b FROM r WINDOW w AS (PARTITION BY PATIENT_NUM, OBSERVATION_CODE))
+SELECT PATIENT_NUM, OBSERVATION_CODE, count(*) AS n_readings, min(t) AS first_at, max(t) AS last_at,
+  avg(v) FILTER (WHERE t = a) AS first_value, avg(v) FILTER (WHERE t = b) AS last_value,
+  CASE WHEN min(t) < max(t) THEN regr_slope(v, (epoch_us(t) - epoch_us(a)) / 86400e6) END AS slope_per_day
+FROM e GROUP BY PATIENT_NUM, OBSERVATION_CODE
+"""
+
+RESCORE_BACKLOG_SQL = """
+WITH arrived AS (
+  SELECT PATIENT_NUM, min(LOADED_AT) AS arrival FROM vitals_inbound
+  WHERE OBSERVATION_CODE IS NOT NULL AND OBSV_VALUE_NUMERIC IS NOT NULL AND NOT isnan(OBSV_VALUE_NUMERIC)
+    AND PATIENT_NUM IN (SELECT PATIENT_NUM FROM vitals_inbound GROUP BY 1 HAVING count(READMISSION_FLG) = 0)
+  GROUP BY PATIENT_NUM, OBSERVATION_CODE, OBSV_VALUE_NUMERIC, MEASURED_AT
+), scored AS (SELECT PATIENT_NUM, max(SCORED_AT) AS last FROM readmission_scores GROUP BY 1)
+SELECT PATIENT_NUM, max(last) AS last_scored_at, count(*) AS n_new_readings, min(arrival) AS oldest_new_at
+FROM arrived LEFT JOIN scored USING (PATIENT_NUM) WHERE last IS NULL OR arrival > last GROUP BY PATIENT_NUM
+"""
+
+CARE_WORKLIST_SQL = """
+WITH current AS (
+  SELECT * FROM readmission_scores QUALIFY row_number() OVER (
+    PARTITION BY PATIENT_NUM ORDER BY SCORED_AT DESC, MODEL_ID DESC, probability DESC NULLS LAST, prediction DESC) = 1
+), latest AS (
+  SELECT i.PATIENT_NUM,
+    (SELECT PATIENT_NAME FROM vitals_inbound x WHERE x.PATIENT_NUM = i.PATIENT_NUM AND PATIENT_NAME IS NOT NULL
+     ORDER BY LOADED_AT DESC, PATIENT_NAME DESC LIMIT 1) AS PATIENT_NAME,
+    (SELECT AGE FROM vitals_inbound x WHERE x.PATIENT_NUM = i.PATIENT_NUM AND AGE IS NOT NULL
+     ORDER BY LOADED_AT DESC, AGE DESC LIMIT 1) AS AGE,
+    (SELECT RESIDENCE FROM vitals_inbound x WHERE x.PATIENT_NUM = i.PATIENT_NUM AND RESIDENCE IS NOT NULL
+     ORDER BY LOADED_AT DESC, RESIDENCE DESC LIMIT 1) AS RESIDENCE,
+    (SELECT CONDITION FROM vitals_inbound x WHERE x.PATIENT_NUM = i.PATIENT_NUM AND CONDITION IS NOT NULL
+     ORDER BY LOADED_AT DESC, CONDITION DESC LIMIT 1) AS CONDITION,
+    max(MEASURED_AT) AS last_measured_at
+  FROM vitals_inbound i GROUP BY i.PATIENT_NUM HAVING count(READMISSION_FLG) = 0
+)
+SELECT PATIENT_NUM, PATIENT_NAME, AGE, RESIDENCE, CONDITION, last_measured_at, probability, SCORED_AT, MODEL_ID
+FROM latest JOIN current USING (PATIENT_NUM) WHERE prediction = 1
+"""
+
+SETTLE_OUTCOMES_SQL = """
+WITH settled AS (
+  SELECT PATIENT_NUM, max(READMISSION_FLG) AS outcome FROM vitals_inbound WHERE PATIENT_NUM IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT READMISSION_FLG) = 1
+), candidates AS (
+  SELECT i.* REPLACE (outcome AS READMISSION_FLG) FROM vitals_inbound i JOIN settled USING (PATIENT_NUM)
+), added AS (
+  SELECT * EXCLUDE (LOADED_AT) FROM candidates EXCEPT SELECT * EXCLUDE (LOADED_AT) FROM vitals_history
+)
+SELECT c.* EXCLUDE (LOADED_AT), min(c.LOADED_AT) AS LOADED_AT FROM candidates c
+WHERE EXISTS (
+  SELECT 1 FROM added a WHERE a.PATIENT_NUM = c.PATIENT_NUM AND a.AGE IS NOT DISTINCT FROM c.AGE
+    AND a.GENDER_NAME IS NOT DISTINCT FROM c.GENDER_NAME AND a.OBSERVATION_CODE IS NOT DISTINCT FROM c.OBSERVATION_CODE
+    AND a.OBSV_VALUE_NUMERIC IS NOT DISTINCT FROM c.OBSV_VALUE_NUMERIC AND a.READMISSION_FLG = c.READMISSION_FLG
+    AND a.PATIENT_NAME IS NOT DISTINCT FROM c.PATIENT_NAME AND a.RESIDENCE IS NOT DISTINCT FROM c.RESIDENCE
+    AND a.CONDITION IS NOT DISTINCT FROM c.CONDITION AND a.ONSET_DATE IS NOT DISTINCT FROM c.ONSET_DATE
+    AND a.MEASURED_AT IS NOT DISTINCT FROM c.MEASURED_AT AND a.DAYS_SINCE_DISCHARGE IS NOT DISTINCT FROM c.DAYS_SINCE_DISCHARGE)
+GROUP BY ALL
+"""

@@ -82,8 +82,7 @@ def pivot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     OBS_ column (exclusion not yet applied), null where the patient has no
     value."""
     stats, spec = _all_pivot_columns(spark, tables_dir)
-    wide = features.pivot_stats(stats, spec)
-    return features.public_names(wide, spec)
+    return features.named_features(features.patient_values(stats, spec), spec, missing=None)
 
 
 def join_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,11 +91,8 @@ def join_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = _history(spark, tables_dir)
     stats = materialize(features.observation_stats(readings))
     spec = features.fit_feature_spec(readings, stats=stats)
-    r = spec.roles
-    wide = features.pivot_stats(stats, spec)
-    pairs = features.join_label_demographics(readings)
-    joined = pairs.join(wide, r.key, "inner").select(r.key, r.label, r.age, r.gender, *spec.internal_names)
-    return features.public_names(joined, spec)
+    joined = features.join_label_demographics(readings).join(features.patient_values(stats, spec), spec.roles.key)
+    return features.named_features(joined, spec, missing=None)
 
 
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,4 +104,4 @@ def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature matrix without the patient key, as a model consumes it."""
     feats, spec = features.labelled_feature_rows(_history(spark, tables_dir))
-    return features.public_names(feats.drop(spec.roles.key), spec)
+    return features.named_features(feats.drop(spec.roles.key), spec)

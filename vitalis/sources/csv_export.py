@@ -118,38 +118,45 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return with_fields.withColumn("status", status).drop("_text")
 
 
-def bind_fields(classified: DataFrame) -> DataFrame:
-    """Typed rows of the 'ok' lines, fields bound by header name; columns
-    the file lacks are null."""
-    ok = classified.where(F.col("status") == "ok")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every data line that isn't blank, with its `status`: the typed fields of
+    the 'ok' ones, bound by header name (columns the file lacks are null), and
+    the text of the others in `line`.
+
+    Written partitioned by `status`, one pass over the lines stores both."""
+    ok = F.col("status") == "ok"
     # Unquote and null the missing tokens once per line, then pick by position.
-    values = ok.select(
+    values = classify_lines(lines).where("status <> 'blank'").select(
         "file_name",
         "line_no",
+        "status",
+        F.when(~ok, F.col("line")).alias("line"),
         *[F.col(f"_pos_{name}") for name, _ in EXPORT_COLUMNS],
-        F.transform("_fields", lambda f: missing_to_null(unquote(f))).alias("_values"),
+        F.when(ok, F.transform("_fields", lambda f: missing_to_null(unquote(f)))).alias("_values"),
     )
-    out = [F.col("file_name"), F.col("line_no")]
+    out = []
     for name, kind in EXPORT_COLUMNS:
         pos = F.col(f"_pos_{name}")
-        text = F.when(pos > 0, F.element_at(F.col("_values"), F.greatest(pos, F.lit(1))))
+        text = F.when(ok & (pos > 0), F.element_at(F.col("_values"), F.greatest(pos, F.lit(1))))
         out.append(typed(text, kind).alias(name))
-    return values.select(*out)
+    return values.select("file_name", "line_no", *out, "line", "status")
 
 
-def parse_export(lines: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(typed readings, quarantined lines) of raw export lines.
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """The typed readings among parsed lines."""
+    return parsed.where("status = 'ok'").select("file_name", "line_no", *[name for name, _ in EXPORT_COLUMNS])
 
-    Quarantined lines keep file, line number, text and reason. Pass
-    `classified` (from `classify_lines`, e.g. persisted) to parse once for
-    both outputs.
-    """
-    classified = classified if classified is not None else classify_lines(lines)
-    rows = bind_fields(classified)
-    bad = classified.where(F.col("status").isin("bad_width", "no_header")).select(
-        "file_name", "line_no", "line", F.col("status").alias("reason")
-    )
-    return rows, bad
+
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """The malformed ones among parsed lines: file, line number, text and reason."""
+    return parsed.where("status <> 'ok'").select("file_name", "line_no", "line", F.col("status").alias("reason"))
+
+
+def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed readings, quarantined lines) of raw export lines. Each parses the
+    lines when it is read; to store both, write `parse_lines` once."""
+    parsed = parse_lines(lines)
+    return typed_rows(parsed), quarantined_lines(parsed)
 
 
 def export_file_audit(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def to_records(df: DataFrame, key: str, names: list[str] | None = None) -> DataF
     column names are not).
     """
     names = names or df.columns
-    fields = [F.col(c).alias(n) for c, n in zip(df.columns, names)]
+    quoted = [f"`{c.replace('`', '``')}`" for c in df.columns]
+    fields = [F.col(c).alias(n) for c, n in zip(quoted, names)]
     record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return df.select(F.col(key), record.alias("record"))
 

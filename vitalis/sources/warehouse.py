@@ -62,11 +62,11 @@ class ReplaceableTable:
                 return folder
         return None
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write `df` as the new contents; returns the version folder."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         folder = f"{self.path}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
+        df.write.mode("errorifexists").parquet(folder, partitionBy=partition_by)
         return folder
 
     def exists(self) -> bool:
@@ -102,6 +102,33 @@ class AppendOnlyTable:
         return self.spark.read.parquet(*paths)
 
 
+class CommittedAppends:
+    """A Parquet table that grows by whole appends: each has a folder of its
+    own, which readers see once its write has committed.
+
+    An append that stops halfway leaves nothing to read, so it can be done
+    again. `base` names read-only paths holding the table's earlier rows."""
+
+    def __init__(self, spark: SparkSession, path: str, base: list[str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.base = list(base or [])
+
+    def append(self, df: DataFrame) -> DataFrame:
+        """Add the rows of `df`, and return them as they are stored."""
+        folder = f"{self.path}/append-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
+    def read(self) -> DataFrame:
+        fs, root = _fs(self.spark, self.path)
+        found = [str(s.getPath()) for s in fs.listStatus(root)] if fs.exists(root) else []
+        paths = self.base + sorted(f for f in found if path_exists(self.spark, f"{f}/{COMMIT_MARKER}"))
+        if not paths:
+            raise FileNotFoundError(f"table {self.path} has no rows yet")
+        return self.spark.read.parquet(*paths)
+
+
 def committed_batches(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
     """Folders `batch_id=N` under `path` whose write committed, those with an
     id above `after` only when given. A batch still being written has no

@@ -1,18 +1,17 @@
 """Re-scoring waiting patients as their readings stream in.
 
-A streaming aggregation keyed by patient keeps, in the checkpointed state
-store, everything the patient's feature rows need under the model's spec:
-per spec code the running max, mean, min and sample standard deviation,
-the count of usable readings of any code, and the set of distinct (age,
-gender) pairs. In update mode each micro-batch emits the full, current
-state of every patient it touched, so re-scoring costs work in proportion
-to the batch, never to the patient's history, however many readings one
-patient holds.
-
-`foreachBatch` turns those rows into feature rows, scores them and writes
-them as the batch's own folder of the predictions log (overwritten on a
-replay). A patient's current predictions are the rows of the newest batch
-that scored them, so earlier ones are replaced without rewriting the table.
+A streaming aggregation keeps one small state entry per (patient, code) in the
+checkpointed state store: the statistics of the usable readings, and the
+distinct (age, gender) pairs seen. Readings are combined before they are
+shuffled, and neither the plan nor an entry grows with the number of codes.
+
+In update mode each micro-batch emits the entries that it changed. They are
+written as that batch's folder of the statistics log; then the patients in it
+are looked up there with all their codes, turned into feature rows, scored,
+and written as the batch's folder of the predictions log. Both folders are
+overwritten on a replay. A patient's current predictions are the rows of the
+newest batch that scored them, so earlier ones are replaced without rewriting
+the table.
 """
 
 from __future__ import annotations
@@ -21,50 +20,54 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.functions.columns import clean_value, is_usable_value
+from vitalis.functions.columns import clean_value
 from vitalis.ml.scoring import score_features
-from vitalis.operators.features import STAT_ORDER, FeatureSpec, fill_features
-from vitalis.schema import READINGS_SCHEMA
+from vitalis.operators.features import FeatureSpec, fill_features, patient_values
+from vitalis.schema import READINGS_SCHEMA, Roles
 from vitalis.sources.warehouse import committed_batches, read_batches
+from vitalis.streaming.stats import STATS_COLUMNS, compact_stats, latest_rows
 
-_AGGREGATE = {"MAX": F.max, "MEAN": F.avg, "MIN": F.min, "std": F.stddev_samp}
+# Batches after which the statistics log gets a snapshot, so that looking
+# patients up doesn't slow down with the stream's age.
+SNAPSHOT_EVERY = 20
+_COLUMNS = [*STATS_COLUMNS, "pairs"]
 
 
-def patient_state(arrivals: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Per patient: usable-reading count, distinct (age, gender) pairs and
-    the four statistics of every spec code, as one running aggregation."""
-    r = spec.roles
-    value = clean_value(r.value)
-    usable = F.col(r.code).isNotNull() & is_usable_value(r.value)
-    aggs = [
-        F.count(F.when(usable, 1)).alias("_n_usable"),
-        F.collect_set(F.struct(F.col(r.age).alias("age"), F.col(r.gender).alias("gender"))).alias("_pairs"),
-    ]
-    for i, code in enumerate(spec.codes):
-        of_code = F.when(F.col(r.code) == F.lit(code), value)
-        aggs += [_AGGREGATE[s](of_code).alias(f"_c{i}_{s}") for s in STAT_ORDER]
-    return arrivals.where(F.col(r.key).isNotNull()).groupBy(r.key).agg(*aggs)
+def patient_state(arrivals: DataFrame, roles: Roles) -> DataFrame:
+    """Per (patient, code): the statistics of the usable readings and the
+    distinct (age, gender) pairs, as one running aggregation.
+
+    Readings without a code have an entry too, with pairs only."""
+    value = F.when(F.col(roles.code).isNotNull(), clean_value(roles.value))
+    return arrivals.where(F.col(roles.key).isNotNull()).groupBy(roles.key, roles.code).agg(
+        F.count(value).alias("n_values"), F.min(value).alias("OBS_MIN"), F.max(value).alias("OBS_MAX"),
+        F.avg(value).alias("OBS_MEAN"), F.stddev_samp(value).alias("OBS_std"),
+        F.collect_set(F.struct(F.col(roles.age).alias("age"), F.col(roles.gender).alias("gender"))).alias("pairs"),
+    )
 
 
 def state_to_features(state: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Scoring feature rows (key, age, gender, `_f1..`) of patients with a
-    usable reading: one row per distinct (age, gender) pair, filled."""
+    """Scoring feature rows of the patients in `state` with a usable reading,
+    one for each of their (age, gender) pairs."""
     r = spec.roles
-    code_pos = {c: i for i, c in enumerate(spec.codes)}
-    picks = [
-        F.col(f"_c{code_pos[c.code]}_{c.stat}").alias(name) for c, name in zip(spec.columns, spec.internal_names)
-    ]
-    rows = state.where(F.col("_n_usable") > 0).select(r.key, F.explode("_pairs").alias("_p"), *picks)
-    rows = rows.select(r.key, F.col("_p.age").alias(r.age), F.col("_p.gender").alias(r.gender), *spec.internal_names)
-    return fill_features(rows, spec, with_label=False)
+    pairs = state.select(r.key, F.explode("pairs").alias("pair")).select(
+        r.key, F.col("pair.age").alias(r.age), F.col("pair.gender").alias(r.gender)
+    ).distinct()
+    return fill_features(pairs.join(patient_values(state, spec), r.key), spec, with_label=False)
 
 
 def _score_batch(model: PipelineModel, spec: FeatureSpec, model_id: str, log: str):
+    statistics, roles = f"{log.rstrip('/')}_statistics", spec.roles
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_features(model, state_to_features(batch, spec), spec)
-        scored.withColumn("MODEL_ID", F.lit(model_id)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        spark, folder = batch.sparkSession, f"batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(f"{statistics}/{folder}")
+        touched = spark.read.parquet(f"{statistics}/{folder}").select(roles.key).distinct()
+        state = latest_rows(spark, statistics, roles, _COLUMNS).join(touched, roles.key, "left_semi")
+        scored = score_features(model, state_to_features(state, spec), spec)
+        scored.withColumn("MODEL_ID", F.lit(model_id)).write.mode("overwrite").parquet(f"{log}/{folder}")
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            compact_stats(spark, statistics, roles, _COLUMNS)
 
     return handle
 
@@ -84,7 +87,7 @@ def run_scoring_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        patient_state(reader.parquet(source_dir), spec)
+        patient_state(reader.parquet(source_dir), spec.roles)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_score_batch(model, spec, model_id, log_path))

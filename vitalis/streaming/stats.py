@@ -86,10 +86,10 @@ def _snapshots(spark: SparkSession, table_path: str) -> ReplaceableTable:
     return ReplaceableTable(spark, table_path.rstrip("/") + "_compacted")
 
 
-def _latest_rows(spark: SparkSession, table_path: str, roles: Roles) -> DataFrame:
+def latest_rows(spark: SparkSession, table_path: str, roles: Roles, columns: list[str] = STATS_COLUMNS) -> DataFrame:
     """Per group, its newest row (with its batch id), from the newest
     snapshot and the batches committed after it."""
-    cols = [roles.key, roles.code, *STATS_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id")]
+    cols = [roles.key, roles.code, *columns, F.col("batch_id").cast("bigint").alias("batch_id")]
     snapshots, parts, through = _snapshots(spark, table_path), [], None
     if snapshots.exists():
         parts.append(snapshots.read().select(*cols))
@@ -101,18 +101,20 @@ def _latest_rows(spark: SparkSession, table_path: str, roles: Roles) -> DataFram
         raise FileNotFoundError(f"no batch of {table_path} has committed yet")
     rows = reduce(DataFrame.unionByName, parts)
     latest = rows.groupBy(roles.key, roles.code).agg(
-        F.max_by(F.struct(*STATS_COLUMNS, "batch_id"), F.col("batch_id")).alias("_s")
+        F.max_by(F.struct(*columns, "batch_id"), F.col("batch_id")).alias("_s")
     )
-    return latest.select(roles.key, roles.code, *[F.col(f"_s.{c}").alias(c) for c in [*STATS_COLUMNS, "batch_id"]])
+    return latest.select(roles.key, roles.code, *[F.col(f"_s.{c}").alias(c) for c in [*columns, "batch_id"]])
 
 
 def current_stats(spark: SparkSession, table_path: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Per (patient, code), the statistics written by its newest batch."""
-    return _latest_rows(spark, table_path, roles).drop("batch_id")
+    return latest_rows(spark, table_path, roles).drop("batch_id")
 
 
-def compact_stats(spark: SparkSession, table_path: str, roles: Roles = DEFAULT_ROLES) -> None:
+def compact_stats(
+    spark: SparkSession, table_path: str, roles: Roles = DEFAULT_ROLES, columns: list[str] = STATS_COLUMNS
+) -> None:
     """Write the current statistics as the newest snapshot, so later reads
     skip every batch folder it covers. Safe while the stream runs: only
     committed batches enter the snapshot, and later ones are still read."""
-    _snapshots(spark, table_path).replace(_latest_rows(spark, table_path, roles))
+    _snapshots(spark, table_path).replace(latest_rows(spark, table_path, roles, columns))
