@@ -188,13 +188,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark, sf001):
         assert prints.setdefault(docs[k], r.fingerprint) == r.fingerprint
 
 
+def letters(seed: int, words: int) -> str:
+    """Invented words of any letters, so that two texts share no passage."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 8))) for _ in range(words))
+
+
 def test_fingerprints_of_short_texts():
     frequency = np.arange(rare_features.LEVELS + 1)
-    long_text = rare_features.digest(prose(5, 20_000), frequency)
+    long_text = rare_features.digest(letters(500, 20_000), frequency)
     assert len(long_text) > 20
     near_edited, near_long = [], []
     for seed in range(60):
-        text, other = prose(seed, 60)[: 10 + 2 * seed], prose(100 + seed, 60)
+        text, other = letters(seed, 60)[: 10 + 2 * seed], letters(100 + seed, 60)
         kept = len(text) - len(text) // 2
         own = rare_features.digest(text, frequency)
         for edited in (text[:kept] + other[: len(text) - kept], text[:kept] + other[:3]):
@@ -205,6 +211,34 @@ def test_fingerprints_of_short_texts():
     assert statistics.mean(near_long) < 0.05
 
 
+def test_features_are_the_rarest_windows_around(monkeypatch):
+    frequency = np.random.default_rng(1).permutation(rare_features.LEVELS + 1)
+    width, radius, margin = rare_features.WINDOW, rare_features.RADIUS, rare_features.MARGIN
+    for segment in (5, 64, 1 << 18):
+        monkeypatch.setattr(rare_features, "SEGMENT", segment)
+        for text in ["", "é", prose(1, 3), prose(2, 40), "=" * 50 + prose(3, 5) + "ab" * 30, "漢字😀" * 9 + prose(4, 9)]:
+            data = np.frombuffer(b"\0" * margin + text.encode() + b"\0" * margin, np.uint8) if text else np.zeros(0, np.uint8)
+            windows = [data[k : k + width] for k in range(len(data) - width + 1)]
+            hashes = [int(rare_features._hashes(w[None])[0]) for w in windows]
+            ranks = [(int(frequency[level]), h >> 14) for level, h in zip(plain_levels(data) if text else [], hashes)]
+            want = [h for k, h in enumerate(hashes) if ranks[k] == min(ranks[max(k - radius, 0) : k + radius + 1])]
+            want = [h for k, h in enumerate(want) if k == 0 or h != want[k - 1]]
+            assert rare_features.features(text, frequency).tolist() == want
+
+
+def test_a_passage_is_found_in_its_text_whatever_its_length():
+    frequency = np.arange(rare_features.LEVELS + 1)
+    scores = {size: [] for size in range(20, 201, 4)}
+    for seed in range(40):
+        text = prose(seed, 120)[:400]
+        whole = rare_features.digest(text, frequency)
+        for size, found in scores.items():
+            found.append(rare_features.overlap(rare_features.digest(text[90 : 90 + size], frequency), whole))
+    means = [statistics.mean(found) for found in scores.values()]
+    assert means[0] > 0.3 and means[-1] > 0.85
+    assert all(-0.06 < b - a < 0.15 for a, b in zip(means, means[1:]))
+
+
 def test_few_features_match_no_filter_of_a_long_text_by_chance():
     draw = np.random.default_rng(0)
 

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 
-#: Bytes in a feature; windows whose rarities are compared; and how many of
-#: those comparisons a window must win to be selected.
-WINDOW, RIVALS, WINS = 32, 32, 8
-#: A text under SHORT bytes has a filter of all its windows of SHORT_WINDOW
-#: bytes; one of LONG bytes or more has filters of its rarest windows. Those
-#: between have both, so that a text can be compared with one of half its length.
-SHORT_WINDOW, SHORT, LONG = 8, 4 * WINDOW, 2 * WINDOW
+#: Bytes in a window. One is a feature when it is the rarest among the RADIUS
+#: windows before and after it, so a passage has nearly the same features by
+#: itself as within any text.
+WINDOW, RADIUS = 8, 4
+#: Zeros around each text. With them a few bytes kept at either end show, too.
+MARGIN = WINDOW // 2
 #: Size of a Bloom filter, the bits that a feature sets, and its features.
 FILTER_BITS, FEATURE_BITS, FILTER_FEATURES = 2048, 5, 160
 #: Entropies are told apart in steps of 1 / LEVELS of the largest.
 LEVELS = 1000
-#: Bytes of a text looked at together; no feature spans two segments.
+#: Windows of a text looked at together.
 SEGMENT = 1 << 18
 
 _COUNTS = np.arange(WINDOW + 1)
@@ -41,41 +41,43 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     return LEVELS - terms * LEVELS // _TERMS[-1]
 
 
-def segments(text: str | None) -> list[np.ndarray]:
+def segments(text: str | None, beyond: int = 0) -> Iterator[tuple[np.ndarray, int, int]]:
+    """The text's bytes in overlapping parts, so that every window lies whole in
+    one; with the place and number of the windows that are the part's own.
+    `beyond` more windows on either side come along. An empty text has none."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    # A rest too short to compare windows stays with the segment before it.
-    starts = [0, *range(SEGMENT, len(data) - LONG + 1, SEGMENT)]
-    return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+    if len(data):
+        data = np.pad(data, MARGIN)
+        windows = len(data) - WINDOW + 1
+        for start in range(0, windows, SEGMENT):
+            first, end = max(start - beyond, 0), min(start + SEGMENT, windows)
+            yield data[first : end + beyond + WINDOW - 1], start - first, end - start
 
 
 def level_counts(text: str | None) -> np.ndarray:
     """How many of the text's windows have each entropy level."""
     counts = np.zeros(LEVELS + 1, np.int64)
-    for data in segments(text):
-        if len(data) >= WINDOW:
-            counts += np.bincount(entropy_levels(data), minlength=LEVELS + 1)
+    for data, _, _ in segments(text):
+        counts += np.bincount(entropy_levels(data), minlength=LEVELS + 1)
     return counts
 
 
-def select_features(data: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """Hashes of the windows that are the rarest of RIVALS neighbours in at
-    least WINS ways to place those neighbours, in text order."""
-    rank = frequency[entropy_levels(data)] * len(data) + np.arange(len(data) - WINDOW + 1)
-    best, width = rank, 1
-    while width < min(RIVALS, len(rank)):
-        step = min(width, min(RIVALS, len(rank)) - width)
-        best = np.minimum(best[:-step], best[step:])
-        width += step
-    wins = np.bincount(best % len(data), minlength=len(rank))
-    selected = np.flatnonzero(wins >= min(WINS, wins.max()))
-    return _hashes(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[selected])
-
-
-def short_features(data: np.ndarray) -> np.ndarray:
-    """Hashes of all short windows, also those that reach beyond either end, so
-    that even a few bytes kept at an end are found again."""
-    padded = np.pad(data, SHORT_WINDOW - 1)
-    return _hashes(np.lib.stride_tricks.sliding_window_view(padded, SHORT_WINDOW))
+def features(text: str | None, frequency: np.ndarray) -> np.ndarray:
+    """Hashes of the text's features, in order. Of windows with equally rare
+    entropy the one with the lowest hash is the rarest. A feature that follows
+    itself, as in a row of equal signs, counts once."""
+    found = [np.zeros(0, np.uint64)]
+    for data, place, own in segments(text, RADIUS):
+        hashes = _hashes(np.lib.stride_tricks.sliding_window_view(data, WINDOW))
+        rank = frequency[entropy_levels(data)].astype(np.uint64) << np.uint64(50) | hashes >> np.uint64(14)
+        rarest, width = np.pad(rank, RADIUS, constant_values=np.iinfo(np.uint64).max), 1
+        while width < 2 * RADIUS + 1:
+            step = min(width, 2 * RADIUS + 1 - width)
+            rarest = np.minimum(rarest[:-step], rarest[step:])
+            width += step
+        found.append(hashes[place : place + own][(rank == rarest)[place : place + own]])
+    found = np.concatenate(found)
+    return found[np.r_[True, found[1:] != found[:-1]][: len(found)]]
 
 
 def _hashes(windows: np.ndarray) -> np.ndarray:
@@ -93,16 +95,11 @@ def digest(text: str | None, frequency: np.ndarray) -> np.ndarray:
     FILTER_FEATURES features before the next begins, and the last one also a
     rest of less than half as many. `frequency` ranks the entropy levels: the
     lower, the rarer. A text without bytes has no filter."""
-    parts = segments(text)
-    size = sum(map(len, parts))
-    groups = [short_features(parts[0])] if 0 < size < SHORT else []
-    if size >= LONG:
-        rare = np.concatenate([select_features(data, frequency) for data in parts])
-        ends = range(FILTER_FEATURES, len(rare) - FILTER_FEATURES // 2 + 1, FILTER_FEATURES)
-        groups += np.split(rare, ends)
+    hashes = features(text, frequency)
+    ends = range(FILTER_FEATURES, len(hashes) - FILTER_FEATURES // 2 + 1, FILTER_FEATURES)
+    groups = np.split(hashes, ends) if len(hashes) else []
     bits = np.zeros((len(groups), FILTER_BITS), bool)
     row = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
-    hashes = np.concatenate([np.zeros(0, np.uint64), *groups])
     for k in range(FEATURE_BITS):
         bits[row, (hashes >> np.uint64(11 * k)) % np.uint64(FILTER_BITS)] = True
     return np.packbits(bits, axis=1)
