@@ -25,7 +25,7 @@ def odd_documents(spark, extra: bool = True):
         from pyspark.sql import functions as F
 
         # Names that the operators use themselves.
-        for name in ("size", "score", "copies", "range", "tile", "label", "component", "fingerprint"):
+        for name in ("size", "score", "copies", "range", "tile", "label", "component", "fingerprint", "rate", "target", "source_size", "shard", "slot"):
             docs = docs.withColumn(name, F.lit("kept"))
     return docs
 

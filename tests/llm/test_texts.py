@@ -54,6 +54,12 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert statistics.mean(r.lang_pred == r.lang for r in held_out) > 0.97
 
 
+def test_numbers_are_no_letters():
+    for text in ("½ ②", "²", "Ⅷ 12", "3 _ !", "", None):
+        assert len(language_id.ngram_counts(text)[0]) == 0
+    assert len(language_id.ngram_counts("x²")[0]) > 0
+
+
 def test_languages_of_odd_documents(spark):
     docs = odd_documents(spark)
     model = language_id.train(docs)
@@ -114,6 +120,26 @@ def test_licenses_of_notices_and_texts(spark):
     assert license_rules.find_licenses(odd_documents(spark)).where(F.size("licenses") > 0).count() == 0
 
 
+def test_short_notices(spark):
+    isc = license_rules.LICENSE_SENTENCES["isc-grant-both"]
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"], "# spdx-license-identifier: Apache-2.0": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": ["GPL-2.0", "MIT"],
+        "SPDX-License-Identifier: GPL-3.0-or-later AND BSD-3-Clause": ["BSD-3-Clause", "GPL-3.0-or-later"],
+        "SPDX-License-Identifier: Own-1.0": [],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+        "Licensed under the MIT license (see LICENSE).": ["MIT"], "Licensed under the Apache 2.0 license.": ["Apache-2.0"],
+        "This program is licensed under the GPLv3.": ["GPL-3.0"], "Released under the GNU GPL version 3.": ["GPL-3.0"],
+        "Licensed under LGPL v2.1": ["LGPL-2.1"], f"{isc}.": ["ISC"],
+        "People argue whether code licensed under the MIT License can be sold.": [], "The GPLv3 is long.": [],
+        "We were under the impression that MIT is a school.": [], "See the LICENSE file.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: sorted(r.licenses) for r in license_rules.find_licenses(docs).collect()}
+    assert {t: found[k] for k, t in enumerate(texts)} == texts
+
+
 def gnu_header(name, version, what="program"):
     return (f"This {what} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {name} Public License as published by\n"
             f"the Free Software Foundation, either version {version} of the License, or\n(at your option) any later version.\n\n"

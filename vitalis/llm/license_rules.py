@@ -31,6 +31,7 @@ LICENSE_SENTENCES = {
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     "mit-warranty": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-both": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
@@ -65,6 +66,16 @@ NAMED_LICENSES = {
     "GNU Affero General Public License, version 3": "AGPL-3.0",
     "Mozilla Public License, version 2.0": "MPL-2.0",
     "CC0 1.0": "CC0-1.0",
+    "MIT": "MIT",
+    "Apache 2.0 License": "Apache-2.0",
+    "Apache 2.0": "Apache-2.0",
+    "3-Clause BSD License": "BSD-3-Clause",
+    "2-Clause BSD License": "BSD-2-Clause",
+    "MPL 2.0": "MPL-2.0",
+} | {
+    name.format(kind, version): f"{kind}-{version}{'' if '.' in version else '.0'}"
+    for kind, version in (("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3"))
+    for name in ("{}v{}", "{} v{}", "{} version {}", "GNU {}v{}", "GNU {} v{}", "GNU {} version {}", "GNU {}, version {}")
 } | {
     name: f"CC-{terms}-{version}"
     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -73,6 +84,12 @@ NAMED_LICENSES = {
     for name in (f"CC {terms} {version}", *(f"Creative Commons {long_name} {version} {edition}{end}" for end in ("", " License")))
 }
 
+#: Licences by their SPDX identifiers in lower case.
+SPDX_LICENSES = {name.lower(): name for name in [*NAMED_LICENSES.values(), "Unlicense"]} | {
+    f"{name}{end}".lower(): f"{name}{'' if end == '-only' else '-or-later'}"
+    for _, _, name in GNU_NOTICES.values() for end in ("-only", "-or-later", "+")
+}
+
 #: Licences by the sentences that must follow each other. The first rule that
 #: fits takes its sentences, so longer rules come before those they contain.
 LICENSE_RULES = [
@@ -80,6 +97,8 @@ LICENSE_RULES = [
     (("mit-grant", "mit-notice"), "MIT"),
     (("isc-grant", "mit-warranty"), "ISC"),
     (("isc-grant",), "ISC"),
+    (("isc-grant-both", "mit-warranty"), "ISC"),
+    (("isc-grant-both",), "ISC"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("named:Apache-2.0", "apache-use"), "Apache-2.0"),
@@ -93,13 +112,18 @@ LICENSE_RULES = [
 ] + [
     ((notice + form,), f"{license_id}-or-later" if later else license_id)
     for notice, (_, _, license_id) in GNU_NOTICES.items() for form, (_, later) in GNU_VERSIONS.items()
-] + [((f"named:{name}",), name) for name in dict.fromkeys(NAMED_LICENSES.values())]
+] + [((f"named:{name}",), name) for name in dict.fromkeys([*NAMED_LICENSES.values(), *SPDX_LICENSES.values()])]
 
 #: A full stop (but not that of "v. 2.0"), a colon, or a line without letters
 #: and digits, such as an empty line of a comment.
 SENTENCE_END = r"(?!(?<=\b[vV])[.]\W+\d)[.!?:](?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)"
 #: A copyright line without a full stop may come before a notice.
 NOTICE_OPENING = r"^((copyright|c)( c)? \d{4} .* )?(this \w+ is )?(made )?(licensed|released|distributed|available|published) under (the |an? )?(terms of (the )?)?"
+#: Where to read more may follow a name.
+NOTICE_CLOSING = r"^(under .{1,90}?)( license)? (please )?(see|refer to) (the )?(license|licence|copying)( license| file| txt| md)*( (for|in) .*)?$"
+#: An expression of identifiers, and what stands between them. An exception
+#: that a licence is combined with is no licence.
+SPDX_LINE, SPDX_BETWEEN = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)", r"(?i)\s+with\s+[\w.-]+|\s+(and|or)\s+|[()\s]+"
 WAIVED_WORK = r"(?<= related or neighboring rights to ).+"
 
 
@@ -107,7 +131,8 @@ def normalized(sentence: Column) -> Column:
     """Lower-case letters and digits with single spaces, one opening for all
     notices that name a licence, and one name for all works in a waiver."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(F.regexp_replace(plain, NOTICE_OPENING, "under "), WAIVED_WORK, "this work")
+    opened = F.regexp_replace(F.regexp_replace(plain, NOTICE_OPENING, "under "), WAIVED_WORK, "this work")
+    return F.regexp_replace(opened, NOTICE_CLOSING, "$1$2")
 
 
 def known_sentences(spark: SparkSession) -> tuple[Column, Column]:
@@ -147,9 +172,17 @@ def sentence_ids(text: Column, known: tuple[Column, Column]) -> Column:
     return F.coalesce(F.filter(F.flatten(found), lambda s: s.isNotNull()), F.array().cast("array<string>"))
 
 
+def spdx_ids(text: Column) -> Column:
+    """Identifiers of the licences that SPDX lines name, in order."""
+    known = F.create_map(*[F.lit(x) for name, found in SPDX_LICENSES.items() for x in (name, f"named:{found}")])
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1)), lambda line: F.split(F.lower(line), SPDX_BETWEEN)))
+    found = F.filter(F.transform(names, lambda name: known[name]), lambda i: i.isNotNull())
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with `license_sentences`, the known sentences of the whole text
-    in order, and `licenses`, the licences whose rules they fulfil, in the
+    in order, then the licences of its SPDX lines, and `licenses`, the licences whose rules they fulfil, in the
     order of the rules and each once. Both are empty for a text without any,
     and for null. Every row is decided by itself, with no shuffle."""
     mark = lambda names: "".join(f"<{name}>" for name in names)
@@ -166,4 +199,5 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         ).otherwise(state),
         lambda state: F.array_distinct(state["licenses"]),
     )
-    return docs.withColumn("license_sentences", sentence_ids(F.col(text), known_sentences(docs.sparkSession))).withColumn("licenses", matched)
+    sentences = F.concat(sentence_ids(F.col(text), known_sentences(docs.sparkSession)), spdx_ids(F.col(text)))
+    return docs.withColumn("license_sentences", sentences).withColumn("licenses", matched)

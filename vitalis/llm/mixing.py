@@ -49,14 +49,16 @@ def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0, source: str =
                 keys: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """`docs` with `source_size`, `target` and `copies`: the whole part of the
     source's rate, plus one with the probability of the rest, drawn from a hash
-    of the `keys`, so that reruns agree."""
-    drawn = docs.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53))
-    own = rates.withColumnRenamed("source", "_source")
-    rest = F.col("rate") - F.floor("rate")
+    of the `keys`, so that reruns agree. Rows with equal keys share one draw.
+    Columns of these three names are replaced."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
+    own = rates.select(F.struct("source", "source_size", "target", "rate").alias("_own"))
+    rate = F.col("_own.rate")
     return (
-        drawn.join(own, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.floor("rate") + (F.col("_draw") < rest).cast("int")).cast("int"))
-        .drop("_source", "_draw", "rate")
+        docs.withColumn("_draw", draw).join(own, F.col(source).eqNullSafe(F.col("_own.source")))
+        .withColumn("source_size", F.col("_own.source_size")).withColumn("target", F.col("_own.target"))
+        .withColumn("copies", (F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("int")).cast("int"))
+        .drop("_own", "_draw")
     )
 
 
