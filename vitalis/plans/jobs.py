@@ -33,9 +33,12 @@ def _latest_marker(spark: SparkSession, tables_dir: str) -> ReplaceableTable:
 
 
 def _files_read(table: DataFrame) -> str:
-    """Digest of the names, sizes and times of the files behind a table."""
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return table.select(F.to_json(file).alias("file")).distinct().agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("file"))), 256)).first()[0]
+    """Digest of the names, sizes and times of the files behind a table. Hashes
+    of files add up in any order, so their number doesn't matter."""
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    hashes = table.select(F.xxhash64(*file).alias("a"), F.xxhash64(F.lit(1), *file).alias("b")).distinct()
+    total = hashes.agg(F.count("*"), F.bit_xor("a"), F.sum(F.col("b").cast("decimal(38,0)"))).first()
+    return "-".join(map(str, total))
 
 
 def _seed_registry(spark: SparkSession, tables_dir: str, run: str) -> tuple[AppendOnlyTable, ReplaceableTable]:

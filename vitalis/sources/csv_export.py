@@ -186,7 +186,8 @@ def export_file_audit(lines: DataFrame) -> DataFrame:
         F.lit(False).alias("_null_value"),
     )
     every = body.unionByName(head)
-    text = F.when(clean_line(F.col("line")) != "", F.col("line"))
+    # Texts are told apart by their digests, so that no text is shuffled.
+    text = F.when(clean_line(F.col("line")) != "", F.unhex(F.sha2("line", 256)))
     status = F.col("status")
     agg = every.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
