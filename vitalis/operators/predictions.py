@@ -9,7 +9,7 @@ deduplicate first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.functions.columns import count_where, safe_ratio
@@ -145,6 +145,11 @@ def score_calibration(scores: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def condition_name() -> Column:
+    """The diagnosed condition, without notes after a semicolon, in lower case."""
+    return F.lower(F.trim(F.substring_index("CONDITION", ";", 1)))
+
+
 def readmission_by_condition(readings: DataFrame) -> DataFrame:
     """The readmission rate of the patients with each diagnosed condition.
 
@@ -152,8 +157,7 @@ def readmission_by_condition(readings: DataFrame) -> DataFrame:
     apart. A patient counts once in each of their conditions, and not at all
     without an agreed outcome.
     """
-    condition = F.lower(F.trim(F.substring_index("CONDITION", ";", 1)))
-    diagnosed = readings.select("PATIENT_NUM", condition.alias("condition")).where("condition <> ''").distinct()
+    diagnosed = readings.select("PATIENT_NUM", condition_name().alias("condition")).where("condition <> ''").distinct()
     readmitted = count_where(F.col("outcome") == 1)
     return diagnosed.join(agreed_outcomes(readings), "PATIENT_NUM").groupBy("condition").agg(
         F.count(F.lit(1)).alias("n_patients"),

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalis.functions.columns import is_usable_value
+from vitalis.functions.columns import MICROS_PER_DAY, is_usable_value
 from vitalis.schema import CODE, KEY, MEASURED_AT, VALUE
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def vital_trends(readings: DataFrame) -> DataFrame:
     """Per (patient, code): readings, first and latest time and value, and the

@@ -7,18 +7,22 @@ shows what a later reader would see.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.operators import features, ingest, predictions, quality, waiting
+from vitalis.operators import features, ingest, predictions, quality, release, waiting
 from vitalis.schema import READINGS_SCHEMA
 from vitalis.sources import csv_export, csv_files, json_lines
 from vitalis.sources.tables import read_table, table_path
 from vitalis.sources.warehouse import AppendOnlyTable, CommittedAppends, ReplaceableTable, string_widths, with_declared_widths
 from vitalis.workspace import job_dir, new_run_dir, tables_tag
 
+#: The session's setting that holds the secret behind the pseudonyms of extracts.
+SECRET_CONF = "vitalis.release.secret"
+
 
 def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the readings that cannot feed any statistic, with the reason,
@@ -134,3 +138,16 @@ def settle_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "settle_outcomes", tables_tag(tables_dir))
     target = CommittedAppends(spark, f"{run}/settled_readings", base=[table_path(tables_dir, "vitals_history")])
     return waiting.settle_outcomes(read_table(spark, tables_dir, "vitals_inbound"), target)
+
+
+def research_extract(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Write all readings, of labelled and waiting patients alike, as an extract
+    for research, and return it.
+
+    Extracts made with the same secret (`vitalis.release.secret`) agree. Without
+    one a random secret is used and forgotten, so nobody can link the extract
+    to patients or to another extract."""
+    readings = read_table(spark, tables_dir, "vitals_history").unionByName(read_table(spark, tables_dir, "vitals_inbound"))
+    table = ReplaceableTable(spark, job_dir(spark, "release", tables_tag(tables_dir), "research_extract"))
+    table.replace(release.research_extract(readings, spark.conf.get(SECRET_CONF, None) or secrets.token_hex(32), k))
+    return table.read()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalis.operators import cohorts, features, predictions, preview, quality, trends, waiting
+from vitalis.operators import cohorts, features, predictions, preview, quality, trends, versions, waiting
 from vitalis.ml.store import load_spec, save_spec
 from vitalis.sources.tables import read_table
 from vitalis.workspace import job_dir, tables_tag
@@ -183,3 +183,8 @@ def rescore_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def care_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Waiting patients currently expected back, for the care teams."""
     return waiting.care_worklist(_inbound(spark, tables_dir), _scores(spark, tables_dir))
+
+
+def patient_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each patient, and from when until when."""
+    return versions.patient_versions(_history(spark, tables_dir).unionByName(_inbound(spark, tables_dir)))

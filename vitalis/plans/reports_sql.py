@@ -326,3 +326,27 @@ WHERE EXISTS (
     AND a.MEASURED_AT IS NOT DISTINCT FROM c.MEASURED_AT AND a.DAYS_SINCE_DISCHARGE IS NOT DISTINCT FROM c.DAYS_SINCE_DISCHARGE)
 GROUP BY ALL
 """
+
+PATIENT_VERSIONS_SQL = """
+WITH r AS (SELECT * FROM vitals_history UNION ALL BY NAME SELECT * FROM vitals_inbound), t AS (
+  SELECT PATIENT_NUM, MEASURED_AT, max(AGE) AS a, max(GENDER_NAME) AS g, max(PATIENT_NAME) AS p, max(RESIDENCE) AS h,
+         max(CONDITION) AS c, max(ONSET_DATE) AS o
+  FROM r WHERE PATIENT_NUM IS NOT NULL AND MEASURED_AT IS NOT NULL GROUP BY ALL
+), f AS (
+  SELECT PATIENT_NUM, MEASURED_AT, {
+    'a': coalesce(last_value(a IGNORE NULLS) OVER b, first_value(a IGNORE NULLS) OVER n),
+    'g': coalesce(last_value(g IGNORE NULLS) OVER b, first_value(g IGNORE NULLS) OVER n),
+    'p': coalesce(last_value(p IGNORE NULLS) OVER b, first_value(p IGNORE NULLS) OVER n),
+    'h': coalesce(last_value(h IGNORE NULLS) OVER b, first_value(h IGNORE NULLS) OVER n),
+    'c': coalesce(last_value(c IGNORE NULLS) OVER b, first_value(c IGNORE NULLS) OVER n),
+    'o': coalesce(last_value(o IGNORE NULLS) OVER b, first_value(o IGNORE NULLS) OVER n)} AS s
+  FROM t WINDOW b AS (PARTITION BY PATIENT_NUM ORDER BY MEASURED_AT ROWS UNBOUNDED PRECEDING),
+    n AS (PARTITION BY PATIENT_NUM ORDER BY MEASURED_AT ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), v AS (
+  SELECT * FROM f WINDOW w AS (PARTITION BY PATIENT_NUM ORDER BY MEASURED_AT)
+  QUALIFY row_number() OVER w = 1 OR lag(s) OVER w IS DISTINCT FROM s
+)
+SELECT PATIENT_NUM, row_number() OVER w AS version, MEASURED_AT AS valid_from, lead(MEASURED_AT) OVER w AS valid_to,
+       s.a AS AGE, s.g AS GENDER_NAME, s.p AS PATIENT_NAME, s.h AS RESIDENCE, s.c AS CONDITION, s.o AS ONSET_DATE
+FROM v WINDOW w AS (PARTITION BY PATIENT_NUM ORDER BY MEASURED_AT)
+"""
