@@ -33,11 +33,12 @@ from vitalis.sources.csv_files import write_csv_snapshot
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
 from vitalis.workspace import remove_scratch
 
-# Partitions of the cached training rows. Iterative learners run one job per
-# iteration over each, and random forests sample by partition, so a fixed
-# number gives the same model on any cluster. It is large enough to spread the
-# fit over many executors; a few rows are fitted sooner with a lower setting.
-PARTITIONS_CONF, TRAINING_PARTITIONS = "vitalis.training.partitions", 64
+# Cached training rows get one partition for every so many. Iterative learners run
+# one job per iteration over each, and random forests sample by partition, so the
+# number follows from the rows alone: the same rows give the same model on any
+# cluster. The setting, if made, fixes the number of partitions instead.
+PARTITION_ROWS = 5_000
+PARTITIONS_CONF = "vitalis.training.partitions"
 DISPLAY_PREFIX = "Readmission classifier"
 DESCRIPTION = "Scores the chance of readmission within 30 days of discharge"
 
@@ -90,7 +91,7 @@ def training_frame(
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     spec = with_genders(spec, feats)
     roles = spec.roles
-    partitions = int(readings.sparkSession.conf.get(PARTITIONS_CONF, str(TRAINING_PARTITIONS)))
+    partitions = int(readings.sparkSession.conf.get(PARTITIONS_CONF, None) or feats.count() // PARTITION_ROWS + 1)
     placed = feats.repartition(partitions, roles.key).sortWithinPartitions(roles.key, roles.label, roles.age, roles.gender)
     frame = model_frame(placed, spec).persist(StorageLevel.MEMORY_AND_DISK)
     frame.count()

@@ -16,11 +16,16 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "vitalis.workspace"
+# Where `materialize` notes its tables within `temporary_tables`.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -69,13 +74,15 @@ def materialize(df, scratch: list[str] | None = None):
     to write it, and store rows in a slower row format.)
 
     The folder is appended to `scratch` when given, so a job that owns the
-    result can remove it once nothing reads it any more."""
+    result can remove it once nothing reads it any more; without it, the folder
+    is removed at the end of the `temporary_tables` around the call, if any."""
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    scratch = _TEMPORARY.get() if scratch is None else scratch
     if scratch is not None:
         scratch.append(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -89,6 +96,19 @@ def remove_scratch(spark: SparkSession, scratch: list[str]) -> None:
     scratch.clear()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the tables that operators wrote with `materialize`
+    within. Results that read them must be written by then."""
+    scratch: list[str] = []
+    token = _TEMPORARY.set(scratch)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        remove_scratch(spark, scratch)
+
+
 def tables_tag(tables_dir: str) -> str:
     """A short stable tag naming a tables directory in workspace paths."""
     return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
