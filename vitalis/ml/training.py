@@ -33,11 +33,12 @@ from vitalis.sources.csv_files import write_csv_snapshot
 from vitalis.sources.warehouse import AppendOnlyTable, ReplaceableTable
 from vitalis.workspace import remove_scratch
 
-# Cached training rows get one partition for every so many. Iterative learners run
-# one job per iteration over each, and random forests sample by partition, so the
+# Partitions of the cached training rows: enough to spread the fit over many
+# executors, and more when each would hold over PARTITION_ROWS. Iterative learners
+# run one job per iteration over each, and random forests sample by partition, so the
 # number follows from the rows alone: the same rows give the same model on any
-# cluster. The setting, if made, fixes the number of partitions instead.
-PARTITION_ROWS = 5_000
+# cluster. The setting fixes it instead; a few rows are fitted sooner in a few.
+LEAST_PARTITIONS, PARTITION_ROWS = 64, 50_000
 PARTITIONS_CONF = "vitalis.training.partitions"
 DISPLAY_PREFIX = "Readmission classifier"
 DESCRIPTION = "Scores the chance of readmission within 30 days of discharge"
@@ -91,7 +92,8 @@ def training_frame(
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     spec = with_genders(spec, feats)
     roles = spec.roles
-    partitions = int(readings.sparkSession.conf.get(PARTITIONS_CONF, None) or feats.count() // PARTITION_ROWS + 1)
+    fixed = readings.sparkSession.conf.get(PARTITIONS_CONF, None)
+    partitions = int(fixed) if fixed else max(LEAST_PARTITIONS, -(-feats.count() // PARTITION_ROWS))
     placed = feats.repartition(partitions, roles.key).sortWithinPartitions(roles.key, roles.label, roles.age, roles.gender)
     frame = model_frame(placed, spec).persist(StorageLevel.MEMORY_AND_DISK)
     frame.count()
