@@ -92,6 +92,17 @@ def test_quality_of_odd_documents(spark):
         assert scores[0] == scores[1] == scores[2] == 0.0 and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_quality_threshold_comes_from_every_labelled_document(spark):
+    # Made-up texts, good ones with longer words.
+    docs = spark.range(24_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 3 > 0).cast("int").alias("quality"),
+        F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 256), F.expr("repeat('word ', int(id % 3 * 3 + id % 7))")).alias("text"),
+    ).localCheckpoint()
+    model = quality_ranking.train(docs, docs.select("doc_id", "quality"))
+    scores = docs.select(quality_ranking.quality_score("text", model).alias("score"))
+    assert scores.where(F.col("score") < quality_ranking.THRESHOLD_SCORE).count() == 8_000
+
+
 def test_preferences_recover_an_order():
     draw = np.random.default_rng(0)
     points, truth = draw.normal(size=(400, 3)), np.array([2.0, -1.0, 0.0])

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import re
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.llm.numbering import number_rows
+from vitalis.workspace import materialize, temporary_tables
+
 #: Score at the threshold between rejected and accepted documents.
 THRESHOLD_SCORE = 0.3
 PART = 1 << 20
+#: Documents of the other label that a labelled document is compared with, and
+#: labelled documents written together.
+PAIRS, PART_ROWS = 4, 50_000
 
 _CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".,;:", b"!?", b"'\"()-",
             b"|", b"*#_=+~^\\/", b"$%&@<>{}[]`", bytes(range(128, 256))]
@@ -60,62 +68,97 @@ class QualityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
-          rows_per_label: int = 5000, rejected: float | None = None, seed: int = 0) -> QualityModel:
-    """Fit on the documents that `labels` marks 1 (good) or 0 (bad).
-
-    Pairs are drawn from about `rows_per_label` documents of each label, chosen
-    by a hash of `key`; this bounds what is broadcast and what reaches the
-    Spark driver, a few numbers a document. `rejected` is the share of
-    labelled documents to score below the threshold, by default the share
-    labelled 0. With only one label, or none, every text with words is accepted."""
-    marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).alias("good"), F.xxhash64(F.col(key), F.lit("quality")).alias("draw")
-    )
+          rejected: float | None = None) -> QualityModel:
+    """Fit on all documents that `labels` marks 1 (good) or 0 (bad).
+
+    Their features are written once, in an order given by a hash of `key`. Each
+    document is compared with at least PAIRS of the other label, and every step
+    of the fit adds up the comparisons where the features lie. `rejected` is
+    the share of labelled documents to score below the threshold, by default
+    the share labelled 0. With only one label, or none, every text with words
+    is accepted."""
+    marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("good"))
     counts = {r.good: r["count"] for r in marked.groupBy("good").count().collect()}
     width = len(quality_features(None))
+    undecided = QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -10.0)
     if len(counts) < 2:
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -10.0)
-    chance = F.coalesce(*[F.when(F.col("good") == k, min(1.0, rows_per_label / n)) for k, n in counts.items()])
-    sample = marked.where(F.shiftrightunsigned("draw", 11) / float(1 << 53) < chance)
-    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample), "key")
-    rows = chosen.select("draw", "good", _features("text").alias("features")).toArrow().sort_by("draw")
-    features = np.array(rows["features"].to_pylist()).reshape(-1, width)
-    good = rows["good"].to_numpy() == 1
-    features, good = features[features.any(axis=1)], good[features.any(axis=1)]
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -10.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0)
-    model = QualityModel(mean, np.where(scale > 1e-9, scale, 1.0), np.zeros(width))
-    points = (features - model.mean) / model.scale
-    draws = np.random.default_rng(seed)
-    pairs = 4 * len(points)
-    weights = prefer(points[draws.choice(np.flatnonzero(good), pairs)] - points[draws.choice(np.flatnonzero(~good), pairs)])
-    strengths = points @ weights
-    # The sample holds each label in another share than the labels do.
-    shares = np.where(good, counts[1] / good.sum(), counts[0] / (~good).sum())
-    order = np.argsort(strengths)
-    below = np.cumsum(shares[order]) / shares.sum()
-    cut = np.searchsorted(below, counts[0] / sum(counts.values()) if rejected is None else rejected, "left")
-    edge = strengths[order][np.clip([cut, cut + 1], 0, len(order) - 1)]
-    return QualityModel(model.mean, model.scale, weights, float(edge.mean()))
+        return undecided
+    parts = -(-sum(counts.values()) // PART_ROWS)
+    with temporary_tables(docs.sparkSession):
+        described = docs.select(F.col(key).alias("key"), _features(text).alias("features")).join(marked, "key")
+        mixed = described.withColumn("draw", F.xxhash64("key", F.lit("quality"))).repartition(parts, "draw").sortWithinPartitions("draw", "features")
+        points = materialize(mixed.select("good", "features")).where(F.exists("features", lambda x: x != 0))
+        each = [F.get("features", F.lit(k)) for k in range(width)]
+        found = points.agg(F.count("*"), F.count_distinct("good"), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+        if found[1] < 2:
+            return undecided
+        mean, scale = np.array(found[2 : 2 + width]), np.array(found[2 + width :])
+        model = QualityModel(mean, np.where(scale > 1e-9, scale, 1.0), np.zeros(width))
+        model = replace(model, weights=_most_likely(lambda weights: _compared(points, model, weights), width))
+        cut = math.ceil(found[0] * (counts[0] / sum(counts.values()) if rejected is None else rejected) - 1e-6) - 1
+        ranks = np.clip([cut, cut + 1], 0, found[0] - 1).tolist()
+        edge = number_rows(_strengths(points, model), "strength", name="rank").where(F.col("rank").isin(ranks)).agg(F.avg("strength")).first()[0]
+    return replace(model, threshold=edge)
 
 
 def prefer(differences: np.ndarray, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
     """Bradley-Terry weights: the chance that the first of a pair is preferred
     is the logistic function of its score minus the other's. `differences`
-    holds preferred minus other features; fitted by Newton's method."""
-    weights = np.zeros(differences.shape[1])
+    holds preferred minus other features."""
+    return _most_likely(lambda weights: _comparison_sums(differences, weights), differences.shape[1], penalty, steps)
+
+
+def _most_likely(sums: Callable[[np.ndarray], np.ndarray], width: int, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
+    """Newton's method on the `_comparison_sums` of all pairs at given weights."""
+    weights = np.zeros(width)
     for _ in range(steps):
-        missed = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        gradient = differences.T @ missed / len(differences) - penalty * weights
-        curvature = (differences * (missed * (1 - missed))[:, None]).T @ differences / len(differences)
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
+        total = sums(weights)
+        gradient, curvature = total[1 : 1 + width] / total[0], total[1 + width :].reshape(width, width) / total[0]
+        step = np.linalg.solve(curvature + penalty * np.eye(width), gradient - penalty * weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
     return weights
 
 
+def _comparison_sums(differences: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of pairs, then the gradient and the curvature of their log-likelihood."""
+    missed = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
+    curvature = (differences * (missed * (1 - missed))[:, None]).T @ differences
+    return np.concatenate([[len(differences)], differences.T @ missed, curvature.ravel()])
+
+
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def _compared(points: DataFrame, model: QualityModel, weights: np.ndarray) -> np.ndarray:
+    """`_comparison_sums` over all documents; one row of sums comes from each task."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + len(weights) + len(weights) ** 2)
+        good = bad = np.zeros((0, len(weights)))
+        for batch in batches:
+            rows, is_good = (_rows(batch) - model.mean) / model.scale, batch.column("good").to_numpy() == 1
+            # Where a label is missing, the documents before stand in.
+            good, bad = rows[is_good] if is_good.any() else good, rows[~is_good] if not is_good.all() else bad
+            if len(good) and len(bad):
+                place = np.arange(max(len(good), len(bad)))
+                for k in range(PAIRS):
+                    total += _comparison_sums(good[place % len(good)] - bad[(place + k) % len(bad)], weights)
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["sums"])
+
+    return np.sum([r.sums for r in points.select("good", "features").mapInArrow(add, "sums array<double>").collect()], axis=0)
+
+
+def _strengths(points: DataFrame, model: QualityModel) -> DataFrame:
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(model.strength(_rows(batch)))], ["strength"])
+
+    return points.select("features").mapInArrow(of, "strength double")
+
+
 def _features(text: Column | str) -> Column:
     @F.arrow_udf("array<double>")
     def of(texts: pa.Array) -> pa.Array:
