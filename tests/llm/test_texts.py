@@ -70,6 +70,14 @@ def test_languages_of_odd_documents(spark):
     assert docs.select(language_id.language("text", empty).alias("f")).where("f.lang <> 'und'").count() == 0
 
 
+def test_languages_are_learned_from_every_row(spark):
+    # Made-up languages whose texts have a character each that no other text has.
+    rows = [(k, chr(0x4E00 + k), "ab"[k % 2]) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", language_id.language("text", language_id.train(docs)).alias("found"))
+    assert found.where("found.lang = lang").count() > 0.8 * len(rows)
+
+
 def test_ngrams_of_long_texts_equal_those_of_one_part(monkeypatch):
     text = prose(2, 400)
     whole = language_id.ngram_counts(text)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Longest n-gram, number of hashed features, and characters hashed together.
 ORDERS, FEATURES, PART = 3, 1 << 15, 1 << 18
+#: Rows that learn weights together, and those of them held in memory at once.
+PART_ROWS, TOGETHER = 5000, 500
+#: Rows that a language needs before some are held back from learning.
+LEAST_ROWS = 20
+#: Weights are added up in steps of 1 / UNIT.
+UNIT = 1 << 24
 
 _NOT_LETTERS = regex.compile(r"\P{L}+")
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -85,76 +91,99 @@ def inverse_frequency(texts: DataFrame) -> np.ndarray:
     return np.log((1 + rows) / (1 + seen)) + 1
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows_per_language: int = 500,
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
           passes: int = 5, l1: float = 1e-4, l2: float = 1e-4, rate: float = 0.5) -> LanguageModel:
-    """Fit on the rows of `labelled` with a text and a language.
+    """Fit on all rows of `labelled` with a text and a language.
 
-    Feature frequencies cover all of these rows. The weights are fitted on
-    about `rows_per_language` rows of each language, chosen by a hash of
-    `key`, which bounds what reaches the Spark driver: a row has at most
-    FEATURES features. A fifth of them sets the temperature instead."""
+    A hash deals the rows into parts of about PART_ROWS. Each part learns
+    weights of its own, and the model has their mean, so that only weights
+    reach the Spark driver. A fifth of the rows sets the temperature instead."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key), F.lit("language")).alias("draw")
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key), F.col(text), F.lit("language")).alias("draw")
     )
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+    held_back = F.pmod("draw", F.lit(5)) == 0
+    counts = {(r.lang, r.held_back): r["count"] for r in usable.groupBy("lang", held_back.alias("held_back")).count().collect()}
+    languages = sorted({name for name, _ in counts})
     model = LanguageModel(languages, inverse_frequency(usable.select("text")), np.zeros((len(languages), FEATURES)))
     if len(languages) < 2:
         return model
-    chance = F.coalesce(*[F.when(F.col("lang") == name, min(1.0, rows_per_language / n)) for name, n in counts.items()])
-    sample = usable.where(F.shiftrightunsigned("draw", 11) / float(1 << 53) < chance)
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [model.features(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("draw"), batch.column("lang"), pa.array([f.astype(np.int32) for f, _ in rows], pa.list_(pa.int32())),
-                 pa.array([v.astype(np.float32) for _, v in rows], pa.list_(pa.float32()))],
-                ["draw", "lang", "found", "values"],
-            )
-
-    rows = sample.mapInArrow(featurize, "draw long, lang string, found array<int>, values array<float>").toArrow().sort_by("draw")
-    examples = [
-        (found.values.to_numpy(), values.values.to_numpy(), languages.index(name.as_py()))
-        for found, values, name in zip(rows["found"], rows["values"], rows["lang"]) if len(found)
-    ]
-    weights = follow_the_regularized_leader([e for k, e in enumerate(examples) if k % 5], len(languages), passes, l1, l2, rate)
-    fitted = LanguageModel(languages, model.rarity, weights)
-    return LanguageModel(languages, model.rarity, weights, calibrate(fitted, examples[::5]))
-
-
-def follow_the_regularized_leader(examples: list, classes: int, passes: int, l1: float, l2: float, rate: float) -> np.ndarray:
-    """Weights (class, feature) of multinomial logistic regression, learned
-    one example at a time with a step size for each weight. The elastic-net
-    penalties keep the weights of uninformative features at zero."""
-    pull, squares = np.zeros((classes, FEATURES)), np.zeros((classes, FEATURES))
-
-    def leader(pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(pull) * np.maximum(np.abs(pull) - l1, 0)
-        return -shrunk / ((1.0 + np.sqrt(squares)) / rate + l2)
-
-    for _ in range(passes):
+    # A language with few rows can't spare any.
+    scarce = [name for name in languages if counts.get((name, False), 0) < LEAST_ROWS]
+    learned = usable.where(~held_back | F.col("lang").isin(scarce))
+    parts = -(-sum(counts.values()) // PART_ROWS)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, rows = Learner(len(languages), l1, l2, rate), 0
+        for examples in _examples(batches, model):
+            rows += len(examples)
+            for _ in range(passes):
+                learner.learn(examples)
+        # Whole numbers, so that the order of addition doesn't matter.
+        units = np.round(learner.weights().ravel() * rows * UNIT).astype(np.int64)
+        found = np.flatnonzero(units)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(units[found], rows))], ["place", "n"])
+
+    dealt = learned.repartition(parts, "draw").sortWithinPartitions("draw", "lang").select("text", "lang")
+    totals = dealt.mapInArrow(learn, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    places, sums = totals["place"].to_numpy(), totals["n"].to_numpy()
+    weights = np.zeros(len(languages) * FEATURES)
+    weights[places[places >= 0]] = sums[places >= 0] / UNIT / max(1, sums[places < 0].sum())
+    fitted = replace(model, weights=weights.reshape(len(languages), FEATURES))
+    return replace(fitted, temperature=calibrate(fitted, usable.where(held_back).select("text", "lang")))
+
+
+def _examples(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[list]:
+    """(features, values, language's place) of the rows with letters, some at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(start, TOGETHER)
+            rows = [(*model.features(t.as_py()), model.languages.index(n.as_py())) for t, n in zip(part.column("text"), part.column("lang"))]
+            yield [row for row in rows if len(row[0])]
+
+
+class Learner:
+    """Multinomial logistic regression that follows the regularized leader: it
+    learns one example at a time, with a step size for each weight. The
+    elastic-net penalties keep the weights of uninformative features at zero."""
+
+    def __init__(self, classes: int, l1: float, l2: float, rate: float):
+        self.l1, self.l2, self.rate = l1, l2, rate
+        self.pull, self.squares = np.zeros((classes, FEATURES)), np.zeros((classes, FEATURES))
+
+    def _leader(self, pull: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        shrunk = pull - np.clip(pull, -self.l1, self.l1)
+        return -shrunk / ((1.0 + roots) / self.rate + self.l2)
+
+    def weights(self) -> np.ndarray:
+        return self._leader(self.pull, np.sqrt(self.squares))
+
+    def learn(self, examples: list) -> None:
         for found, values, label in examples:
-            own_pull, own_squares = pull[:, found], squares[:, found]
-            weights = leader(own_pull, own_squares)
+            pull, squares = self.pull[:, found], self.squares[:, found]
+            roots = np.sqrt(squares)
+            weights = self._leader(pull, roots)
             error = softmax(weights @ values)
             error[label] -= 1
             gradient = error[:, None] * values
-            grown = own_squares + gradient**2
-            pull[:, found] = own_pull + gradient - (np.sqrt(grown) - np.sqrt(own_squares)) / rate * weights
-            squares[:, found] = grown
-    return leader(pull, squares)
-
-
-def calibrate(model: LanguageModel, examples: list) -> float:
-    """The temperature at which held-back examples are likeliest."""
-    if not examples:
-        return 1.0
-    scores = np.array([model.weights[:, found] @ values for found, values, _ in examples])
-    labels = np.array([label for _, _, label in examples])
+            grown = squares + gradient**2
+            self.pull[:, found] = pull + gradient - (np.sqrt(grown) - roots) / self.rate * weights
+            self.squares[:, found] = grown
+
+
+def calibrate(model: LanguageModel, held_back: DataFrame) -> float:
+    """The temperature at which the held-back rows' languages are likeliest."""
     temperatures = np.geomspace(0.02, 20, 200)
-    losses = [-np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in temperatures]
-    return float(temperatures[int(np.argmin(losses))])
+
+    def lose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(temperatures))
+        for examples in _examples(batches, model):
+            for found, values, label in examples:
+                scores = model.weights[:, found] @ values
+                losses -= np.log(softmax(scores / temperatures[:, None])[:, label] + 1e-12)
+        yield pa.RecordBatch.from_arrays([pa.array([losses], pa.list_(pa.float64()))], ["losses"])
+
+    losses = np.sum([r.losses for r in held_back.mapInArrow(lose, "losses array<double>").collect()], axis=0)
+    return float(temperatures[int(np.argmin(losses))]) if np.any(losses) else 1.0
 
 
 def has_letters(text: Column | str) -> Column:
