@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
+from vitalis.operators import quality
 from vitalis.plans import reports
 from vitalis.plans import reports_sql as sql
 
@@ -40,3 +42,18 @@ CASES = [
 def test_report_matches_reference_sql(spark, request, plan, reference, tables):
     tables_dir = request.getfixturevalue(tables)
     assert_matches(plan(spark, tables_dir), tables_dir, reference)
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark):
+    # Made-up readings: three of them twice, and the hashes too many to broadcast.
+    once = spark.range(3000).select("id", F.concat(F.lit("code"), "id").alias("code"))
+    rows = once.unionByName(once.where("id < 3"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality._repeated_candidates(rows, ["id", "code"])
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert 6 <= found.count() < 60
+        assert found.groupBy("id", "code").count().where("count > 1").count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -4,8 +4,8 @@ These explain why the feature matrix looks the way it does: which rows feed
 no statistic, which are stored twice, which arrive late, which codes differ
 between training and scoring. Each is a declarative aggregate, so Catalyst
 prunes the scan to the columns used and aggregates partially before the
-shuffle. Reports that must compare whole rows shuffle row hashes first and
-group only the candidate rows exactly.
+shuffle. Reports that must compare whole rows shuffle row hashes first, then
+only the candidate rows, to group them exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from vitalis.schema import DEFAULT_ROLES, LOADED_AT, MEASURED_AT, READINGS_COLUM
 QUARANTINE_REASONS = ("null_patient", "null_code", "null_value", "nan_value")
 # Seconds after which a reading counts as late.
 LATE_AFTER_SECONDS = 86_400
+# Bits of a row's hash that tell repeated rows from others: at most 2**20 words of 64 marks.
+HASH_BITS = 26
 
 
 def usable_readings(readings: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -59,15 +61,19 @@ def _row_hash(df: DataFrame, cols: list[str]):
 
 
 def _repeated_candidates(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose hash over `cols` occurs more than once.
+    """The rows whose values in `cols` may occur more than once, and few others.
 
-    Only 8-byte hashes cross the first shuffle; the full rows of the few
-    candidates are grouped exactly afterwards, so hash collisions cost time,
-    never correctness.
+    Only 8-byte hashes are shuffled. The last HASH_BITS bits of the repeated
+    ones are marked in a bitmap, whose size doesn't grow with the table, and rows
+    without a mark drop out where they are read. The rest is to be grouped
+    exactly, so that equal hashes cost time, never correctness.
     """
+    word, bit = F.shiftright(F.col("_h").bitwiseAND(F.lit((1 << HASH_BITS) - 1)), 6), F.col("_h").bitwiseAND(F.lit(63)).cast("int")
     hashed = df.withColumn("_h", _row_hash(df, cols))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    return hashed.join(repeated, "_h", "left_semi").drop("_h")
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word")
+    return marked.where(F.getbit("_marks", bit) == 1).select(*df.columns)
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
