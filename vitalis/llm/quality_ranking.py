@@ -74,8 +74,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     Their features are written once, in an order given by a hash of `key`. Each
     document is compared with at least PAIRS of the other label, and every step
     of the fit adds up the comparisons where the features lie. `rejected` is
-    the share of labelled documents to score below the threshold, by default
-    the share labelled 0. With only one label, or none, every text with words
+    the share of labelled texts with words to score below the threshold, by
+    default the share labelled 0. With only one label, or none, every text with words
     is accepted."""
     marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("good"))
     counts = {r.good: r["count"] for r in marked.groupBy("good").count().collect()}
@@ -89,13 +89,13 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
         mixed = described.withColumn("draw", F.xxhash64("key", F.lit("quality"))).repartition(parts, "draw").sortWithinPartitions("draw", "features")
         points = materialize(mixed.select("good", "features")).where(F.exists("features", lambda x: x != 0))
         each = [F.get("features", F.lit(k)) for k in range(width)]
-        found = points.agg(F.count("*"), F.count_distinct("good"), *map(F.avg, each), *map(F.stddev_pop, each)).first()
-        if found[1] < 2:
+        found = points.agg(F.count("*"), F.count_if(F.col("good") == 0), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+        if found[1] in (0, found[0]):
             return undecided
         mean, scale = np.array(found[2 : 2 + width]), np.array(found[2 + width :])
         model = QualityModel(mean, np.where(scale > 1e-9, scale, 1.0), np.zeros(width))
         model = replace(model, weights=_most_likely(lambda weights: _compared(points, model, weights), width))
-        cut = math.ceil(found[0] * (counts[0] / sum(counts.values()) if rejected is None else rejected) - 1e-6) - 1
+        cut = (found[1] if rejected is None else math.ceil(found[0] * rejected - 1e-6)) - 1
         ranks = np.clip([cut, cut + 1], 0, found[0] - 1).tolist()
         edge = number_rows(_strengths(points, model), "strength", name="rank").where(F.col("rank").isin(ranks)).agg(F.avg("strength")).first()[0]
     return replace(model, threshold=edge)
