@@ -57,3 +57,14 @@ def test_only_repeated_rows_are_shuffled_whole(spark):
         assert found.groupBy("id", "code").count().where("count > 1").count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_duplicates_do_not_shuffle_every_reading(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.duplicate_readings(spark, sf0001)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert_matches(found, sf0001, sql.DUPLICATE_READINGS_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
