@@ -45,6 +45,15 @@ def test_csv_snapshot_round_trip(spark, odd):
     assert _multiset(back.collect()) == _multiset(table.collect())
 
 
+def test_csv_snapshot_is_stored_compressed(spark, scratch):
+    # Made-up rows.
+    df = spark.range(20_000).select("id", F.lit("a made-up name").alias("name"))
+    csv_files.write_csv_snapshot(df, f"{scratch}/compressed.csv")
+    stored = sum(os.path.getsize(os.path.join(scratch, "compressed.csv", f)) for f in os.listdir(f"{scratch}/compressed.csv"))
+    assert stored < 20_000 * len("a made-up name") / 2
+    assert spark.read.csv(f"{scratch}/compressed.csv", header=True).count() == 20_000
+
+
 def test_csv_snapshot_keeps_awkward_text(spark):
     # Made-up text with commas, quotes, spaces, non-ASCII letters and a long note.
     rows = [(1, 40, "F", "HR", 1.5, 1, ' Ann, "Jo" ', "Dún Caráin ", "note " * 500)]

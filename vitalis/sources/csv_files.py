@@ -33,9 +33,11 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
     """Write `df` as headered CSV at `path`, replacing an earlier snapshot.
 
     Fields holding a comma or quote are quoted with quotes doubled; leading
-    and trailing spaces are kept.
+    and trailing spaces are kept. The files are compressed with gzip, as text
+    takes many times the space of the tables it comes from; Spark and pandas read
+    them like plain ones.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path, compression="gzip")
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
