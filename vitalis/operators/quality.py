@@ -72,8 +72,8 @@ def _repeated_candidates(df: DataFrame, cols: list[str]) -> DataFrame:
     hashed = df.withColumn("_h", _row_hash(df, cols))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
-    marked = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word")
-    return marked.where(F.getbit("_marks", bit) == 1).select(*df.columns)
+    marked = (word == F.col("_word")) & (F.getbit("_marks", bit) == 1)
+    return hashed.join(F.broadcast(marks), marked, "left_semi").select(*df.columns)
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
